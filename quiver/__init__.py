@@ -20,4 +20,13 @@ Sub-packages:
   tables, run the operators, write their outputs and return the result.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (file decoders, per-cell replays, stream
+# state) are shipped with the task by value, so executors need no installed
+# copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
