@@ -413,3 +413,38 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = number_within(records, ["entry_dir"], ["path", "seq"], name="ord")
     out = numbered.select("entry_dir", "ord", "key", "value")
     return save_and_read(spark, out, "published-records")
+
+
+# ---------------------------------------------------------------------------
+# Path-only results in DuckDB SQL over ``mat_files`` and ``channel_manifest``.
+
+FILE_CATALOG_SQL = "SELECT path, length FROM mat_files WHERE suffix(path, '.mat')"
+
+PATH_METADATA_SQL = r"""
+SELECT path, regexp_replace(parts[len(parts)], '\.mat$', '') AS recording,
+       CASE WHEN len(parts) - 3 >= 1 THEN parts[len(parts) - 3] END AS channel
+FROM (SELECT path, regexp_split_to_array(path, '[/\\]') AS parts FROM mat_files) t
+"""
+
+_LABELLED = r"""
+WITH e AS (SELECT DISTINCT dir, channel, status, rate_hz FROM channel_manifest WHERE enabled),
+m AS (
+  SELECT f.path, e.dir, e.channel, e.status, e.rate_hz,
+         row_number() OVER (PARTITION BY f.path ORDER BY length(e.dir) DESC) AS rn
+  FROM mat_files f JOIN e ON starts_with(f.path, e.dir || '/') OR starts_with(f.path, e.dir || '\')),
+labelled AS (SELECT path, dir, channel, status, rate_hz FROM m WHERE rn = 1)
+"""
+
+LABEL_FILES_SQL = _LABELLED + "SELECT * FROM labelled"
+
+UNMATCHED_FILES_SQL = _LABELLED + r"""
+SELECT path, regexp_extract(path, '^(.*)[/\\]', 1) AS parent FROM mat_files
+WHERE suffix(path, '.mat') AND path NOT IN (SELECT path FROM labelled)
+"""
+
+SAMPLE_FILES_SQL = _LABELLED + """
+SELECT dir, path, rank FROM (
+  SELECT dir, path, CAST(row_number() OVER (PARTITION BY dir ORDER BY md5('42:' || path), path) AS INTEGER) AS rank
+  FROM labelled WHERE suffix(path, '.mat')) t
+WHERE rank <= 100
+"""

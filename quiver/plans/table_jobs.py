@@ -8,6 +8,7 @@ with ``row_key`` = the machine id in decimal. ``tally_lines`` holds
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quiver.operators import cells as C
 from quiver.operators.wide import cells_to_wide, delimited_lines, wide_to_cells
@@ -74,3 +75,38 @@ SELECT row_key, 'cf1' AS family, 'clict_count' AS qualifier, value FROM (
   FROM (SELECT *, string_split(line, ',') AS f FROM tally_lines) t WHERE len(f) >= 2) u
 WHERE rn = 1
 """
+
+
+def table_lifecycle(spark: SparkSession, data_dir: str, families: tuple[str, ...] = ("info",)) -> DataFrame:
+    """Create a cell table with the given families unless it exists, fill, empty and drop it.
+
+    The table is a catalog table stored in a fresh folder, partitioned by
+    family, with its families recorded in the table properties. Each step
+    is reported with the table's row count after it (null once dropped).
+    Loading the machine cells makes the work grow with the data.
+    """
+    import uuid
+
+    name = f"quiver_cells_{uuid.uuid4().hex[:8]}"
+    location = new_folder(spark, "cell-table")
+    props = ", ".join(f"'family.{f}' = 'true'" for f in families)
+    create = (
+        f"CREATE TABLE IF NOT EXISTS {name} (row_key STRING, qualifier STRING, value STRING, family STRING) "
+        f"USING parquet PARTITIONED BY (family) LOCATION '{location}' TBLPROPERTIES ({props})"
+    )
+    log: list[tuple[str, int | None]] = []
+    spark.sql(create)
+    spark.sql(create)  # a second create of an existing table is a no-op
+    log.append(("created", spark.table(name).count()))
+    cells = machine_cells(spark, data_dir).where(F.col("family").isin(*families))
+    cells.select("row_key", "qualifier", "value", "family").write.insertInto(name)
+    log.append(("loaded", spark.table(name).count()))
+    # TRUNCATE is refused for tables at an explicit location; an overwrite
+    # with no rows empties every partition instead.
+    empty = spark.createDataFrame([], spark.table(name).schema)
+    empty.write.mode("overwrite").option("partitionOverwriteMode", "static").insertInto(name)
+    log.append(("truncated", spark.table(name).count()))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # dropping a missing table is a no-op
+    log.append(("dropped", None))
+    return spark.createDataFrame(log, "step string, n_rows bigint")
