@@ -37,6 +37,8 @@ def read_frames(content: bytes, limit: int | None = None) -> list[tuple[int, int
     Raises ``LookupError`` when the table is missing and ``sqlite3.Error``
     when the bytes are not a readable database.
     """
+    if not content:
+        raise sqlite3.DatabaseError("empty file")
     con = sqlite3.connect(":memory:")
     try:
         con.deserialize(content)
@@ -66,7 +68,7 @@ def _scanner(limit: int | None, with_bytes: bool):
                     reason = None
                 except LookupError:
                     frames, reason = [], "no_table"
-                except (sqlite3.Error, ValueError, OverflowError):
+                except (sqlite3.Error, ValueError, OverflowError, MemoryError):
                     frames, reason = [], "unreadable"
                 if reason is not None:
                     for k, v in (("path", path), ("frame_idx", None), ("data_len", None), ("bytes", None),
