@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quiver.session import work_root
+
 _PID = "_quiver_pid"
 _POS = "_quiver_pos"
 
@@ -40,6 +42,7 @@ def number_within(
     directory, so positions are fixed once computed and survive lost executors.
     """
     cols = df.columns
+    work_root(df.sparkSession)  # makes sure a checkpoint directory is set
     keys = [F.col(c) for c in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     if num_partitions:
         spread = df.repartitionByRange(num_partitions, *keys)
