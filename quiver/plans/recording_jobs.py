@@ -48,15 +48,17 @@ def listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mat_files").select("path", "length", "modification_time")
 
 
-def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame, bound: int | None = None) -> DataFrame:
     """Attach file content to a path list without shuffling the content.
 
-    The path list is broadcast when its row count is within
-    ``BROADCAST_FILE_ROWS``; a longer list falls back to a shuffle join.
+    The path list is broadcast when it has at most ``BROADCAST_FILE_ROWS``
+    rows: ``bound`` is a known upper limit on its size (such as files drawn
+    per entry x entries); without one the list is counted. A longer list
+    falls back to a shuffle join.
     """
     content = read_table(spark, data_dir, "mat_files").select("path", "content")
-    small = chosen.count() <= BROADCAST_FILE_ROWS
-    return content.join(F.broadcast(chosen) if small else chosen, "path")
+    size = bound if bound is not None else chosen.count()
+    return content.join(F.broadcast(chosen) if size <= BROADCAST_FILE_ROWS else chosen, "path")
 
 
 def all_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,8 @@ def keep_greater_path(samples: DataFrame, files: DataFrame, series: list[str]) -
 def decode_chosen(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Decode the drawn files of every enabled entry once, into a staging folder."""
     chosen = chosen_files(spark, data_dir).select("path", "dir", "channel", "status", "rate_hz")
-    files = with_content(spark, data_dir, chosen)
+    bound = DRAW_N * entries(spark, data_dir).count()
+    files = with_content(spark, data_dir, chosen, bound)
     decoded = mat.decode_files(files, keep=["dir", "channel", "status", "rate_hz"])
     return save_and_read(spark, decoded, name)
 
@@ -184,7 +187,6 @@ def ingest(
         "recording", "channel", "status", "rate_hz", "seq", "value",
         F.lit(0).cast("bigint").alias("version"), F.col("path").alias("origin"),
     )
-    sample_table.create_table(spark, table)
     sample_table.write_load(rows, table, run_id)
     mat.rejects_of(decoded).write.mode("append").parquet(quarantine)
     counts = samples.groupBy("path").agg(F.count(F.lit(1)).alias("n_samples"))
@@ -226,7 +228,8 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = labelled_mat_files(spark, data_dir)
     found = labelled.groupBy("dir", "channel", "status").agg(F.count(F.lit(1)).alias("n_files"))
     chosen = M.sample_files(labelled, DRAW_N, DRAW_SEED).select("path", "dir", "channel", "status")
-    summary = mat.summarize_files(with_content(spark, data_dir, chosen), keep=["dir", "channel", "status"])
+    bound = DRAW_N * entries(spark, data_dir).count()
+    summary = mat.summarize_files(with_content(spark, data_dir, chosen, bound), keep=["dir", "channel", "status"])
     decoded = summary.groupBy("dir", "channel", "status").agg(
         F.count(F.lit(1)).alias("n_chosen"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("n_decoded"),
@@ -285,8 +288,12 @@ def _archive_sources(files: DataFrame, roots=ARCHIVE_ROOTS) -> DataFrame:
 
 def build_archive(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
     """Load every file under the archive roots into ``table``, one partition per channel and recording."""
-    paths = _archive_sources(listing(spark, data_dir).select("path")).withColumn("recording", recording_name("path"))
-    files = with_content(spark, data_dir, paths)
+    # The root filter is a plain predicate on the listing, so content is read
+    # only for archive files and no join is needed.
+    files = _archive_sources(read_table(spark, data_dir, "mat_files").select("path", "content")).withColumn(
+        "recording", recording_name("path")
+    )
+    paths = files.select("path", "channel", "recording")
     decoded = save_and_read(spark, mat.decode_files(files, keep=["channel", "recording"]), "archive-decoded")
     mat.rejects_of(decoded).write.mode("append").parquet(quarantine)
     samples = keep_greater_path(mat.samples_of(decoded), paths, ["channel", "recording"])
@@ -343,18 +350,45 @@ def append_readings(
         writer.format(fmt).save(table)
 
 
-def append_partition(spark: SparkSession, data_dir: str, times: int = 2, fmt: str = "parquet") -> DataFrame:
-    """Append the first decodable ``.mat`` file to its archive partition ``times`` times."""
-    summary = mat.summarize_files(all_mat_files(spark, data_dir))
-    first = summary.where(F.col("reason").isNull()).agg(F.min("path").alias("path")).first()
-    table = new_folder(spark, "archive-append")
-    if first is None or first["path"] is None:
+def first_decodable(spark: SparkSession, data_dir: str, probe: int = 16) -> str | None:
+    """The smallest ``.mat`` path that decodes, probing ``probe`` paths at a time in path order."""
+    paths = mat.mat_paths(listing(spark, data_dir).select("path"))
+    after = None
+    while True:
+        window = paths if after is None else paths.where(F.col("path") > F.lit(after))
+        batch = [r.path for r in window.orderBy("path").limit(probe).collect()]
+        if not batch:
+            return None
+        chosen = spark.createDataFrame([(p,) for p in batch], "path string")
+        summary = mat.summarize_files(with_content(spark, data_dir, chosen, probe))
+        ok = summary.where(F.col("reason").isNull()).agg(F.min("path")).first()[0]
+        if ok is not None:
+            return ok
+        after = batch[-1]
+
+
+def append_partition(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    channel: str = "appended",
+    recording: str | None = None,
+    times: int = 2,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Append one file's readings ``times`` times to a (channel, recording) archive partition.
+
+    By default the file is the first decodable ``.mat`` file in path order
+    and the recording is its name. Appends never overwrite, so the partition
+    ends up holding every reading ``times`` times.
+    """
+    path = path or first_decodable(spark, data_dir)
+    if path is None:
         return spark.createDataFrame([], "channel string, recording string, seq bigint, value double")
-    path = first["path"]
+    recording = recording or spark.range(1).select(recording_name(F.lit(path))).first()[0]
+    table = new_folder(spark, "archive-append")
     one = all_mat_files(spark, data_dir).where(F.col("path") == F.lit(path))
     decoded = save_and_read(spark, mat.decode_files(one), "append-decoded")
-    channel = "appended"
-    recording = decoded.select(recording_name("path")).first()[0]
     for _ in range(times):
         append_readings(spark, decoded, table, channel, recording, fmt)
     reader = spark.read.schema(ARCHIVE_SCHEMA)

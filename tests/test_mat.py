@@ -163,3 +163,13 @@ def test_ingest_twice_changes_no_sample(spark, sf001, scratch_dir):
     recording_jobs.ingest(spark, decoded, table, ledger, rejects, "run2", when)
     assert rows_of(sample_table.read_current(spark, table)) == first
     assert spark.read.parquet(ledger).select("run_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("fmt", ["csv", "orc", "parquet"])
+def test_appending_twice_duplicates_rows(spark, sf001, fmt):
+    samples, _ = _direct("sf0.01")
+    path = sorted({p for p, _, _ in samples})[0]
+    got = recording_jobs.append_partition(spark, sf001, path=path, channel="c", recording="r", times=2, fmt=fmt)
+    mine = [v for p, _, v in samples if p == path]
+    assert got.count() == 2 * len(mine)
+    assert got.select("seq").distinct().count() == len(mine)
