@@ -46,7 +46,10 @@ def sort_cells(cells: DataFrame) -> DataFrame:
     """Every cell with ``ord``, its 0-based place in (row_key, family, qualifier, value) order.
 
     A range-partitioned sort numbers rows without a single-task global window.
+    Partition ``i`` holds only positions below those of partition ``i + 1``,
+    so sorting within partitions gives a globally ordered result without a
+    second shuffle.
     """
     order = ["row_key", "family", "qualifier", "value"]
     numbered = number_within(cells.select(*order), [], order, name="ord")
-    return numbered.select("ord", *order).orderBy("ord")
+    return numbered.select("ord", *order).sortWithinPartitions("ord")
