@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiver.functions.text import STATUSES, is_digits, is_reading, parse_reading
+from quiver.functions.text import STATUSES, is_digits, is_reading
 
 SAMPLE_KEY = ["recording", "channel", "status", "rate_hz", "seq"]
 SERIES_KEY = ["recording", "channel", "status", "rate_hz"]
@@ -19,33 +19,42 @@ SERIES_KEY = ["recording", "channel", "status", "rate_hz"]
 _QUALIFIER_RATE = r"(?s)^(.*)_([0-9]+)\z"
 
 
-def _fields() -> Column:
-    return F.split(F.col("value"), "\t", -1)
+def _split(records: DataFrame) -> DataFrame:
+    """Add the TAB-split fields once, so later expressions reuse them."""
+    return records.withColumn("_f", F.split(F.col("value"), "\t", -1))
 
 
-def reject_reason(key: Column | str = "key", value: Column | str = "value") -> Column:
+def reject_reason(key: Column | str = "key", value: Column | str = "value", fields: Column | None = None) -> Column:
     """The first rule a record breaks, or null for a valid record.
 
     Reasons in order: ``null_key``, ``bad_key`` (not all ASCII digits),
     ``null_value``, ``too_few_fields`` (under four TAB-separated fields),
     ``unknown_status`` (not exactly normal, inner or outer) and
-    ``bad_reading`` (field 3 is not a reading).
+    ``bad_reading`` (field 3 is not a reading). ``fields`` may pass the
+    already split value.
     """
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
-    fields = F.split(v, "\t", -1)
+    f = fields if fields is not None else F.split(v, "\t", -1)
     return (
         F.when(k.isNull(), F.lit("null_key"))
         .when(~is_digits(k), F.lit("bad_key"))
         .when(v.isNull(), F.lit("null_value"))
-        .when(F.size(fields) < 4, F.lit("too_few_fields"))
-        .when(~F.get(fields, 1).isin(*STATUSES), F.lit("unknown_status"))
-        .when(~is_reading(F.get(fields, 3)), F.lit("bad_reading"))
+        .when(F.size(f) < 4, F.lit("too_few_fields"))
+        .when(~F.get(f, 1).isin(*STATUSES), F.lit("unknown_status"))
+        .when(~is_reading(F.get(f, 3)), F.lit("bad_reading"))
     )
 
 
+def _valid(records: DataFrame) -> DataFrame:
+    """Valid records with their split fields in ``_f``."""
+    split = _split(records)
+    return split.where(reject_reason(fields=F.col("_f")).isNull())
+
+
 def with_reason(records: DataFrame) -> DataFrame:
-    return records.withColumn("reason", reject_reason())
+    split = _split(records)
+    return split.withColumn("reason", reject_reason(fields=F.col("_f"))).drop("_f")
 
 
 def decode_cells(records: DataFrame) -> DataFrame:
@@ -55,8 +64,8 @@ def decode_cells(records: DataFrame) -> DataFrame:
     ``qualifier = <channel>_<rate>`` and ``value`` is the reading text
     unchanged; ``partition`` and ``offset`` are carried along.
     """
-    f = _fields()
-    return records.where(reject_reason().isNull()).select(
+    f = F.col("_f")
+    return _valid(records).select(
         F.concat(F.col("key"), F.lit("_"), F.get(f, 0)).alias("row_key"),
         F.get(f, 1).alias("family"),
         F.get(f, 2).alias("qualifier"),
@@ -80,17 +89,20 @@ def decode_samples(records: DataFrame) -> DataFrame:
     """Valid records as typed sample rows, repeats kept, with their offset.
 
     On top of the cell rules the qualifier must end in ``_`` plus digits,
-    which it is split at into ``channel`` and ``rate_hz``.
+    which it is split at into ``channel`` and ``rate_hz``. A valid reading
+    casts straight to a double (NaN and the infinities included).
     """
-    f = _fields()
+    f = F.col("_f")
     qualifier = F.get(f, 2)
-    return records.where(reject_reason().isNull() & qualifier.rlike(_QUALIFIER_RATE)).select(
+    rate = F.substring_index(qualifier, "_", -1)
+    rated = _valid(records).where(qualifier.rlike(_QUALIFIER_RATE))
+    return rated.select(
         F.get(f, 0).alias("recording"),
-        F.regexp_extract(qualifier, _QUALIFIER_RATE, 1).alias("channel"),
+        F.expr("substring(_f[2], 1, length(_f[2]) - length(substring_index(_f[2], '_', -1)) - 1)").alias("channel"),
         F.get(f, 1).alias("status"),
-        F.regexp_extract(qualifier, _QUALIFIER_RATE, 2).try_cast("int").alias("rate_hz"),
+        rate.try_cast("int").alias("rate_hz"),
         F.col("key").try_cast("bigint").alias("seq"),
-        parse_reading(F.get(f, 3)).alias("value"),
+        F.get(f, 3).try_cast("double").alias("value"),
         F.col("offset"),
     )
 
