@@ -1,12 +1,12 @@
-"""Gap-free numbering of rows within groups, without gathering a group in one task.
+"""Gap-free numbering and running sums within groups, without gathering a group in one task.
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` sends every row of a
 group to one task; a recording that holds a third of the data would then be
-sorted by one core. :func:`number_within` instead range-partitions on
-``(group, order)``, so a large group is spread over many partitions, numbers
-rows inside each partition, and adds the count of the rows before it. Only
-small tables (one row per partition, one row per partition and group) are
-aggregated on the side.
+sorted by one core. The functions here instead range-partition on
+``(group, order)``, so a large group is spread over many partitions, work out
+each row's position (or running sum) inside its partition, and add the total
+of the partitions before it. Only small tables (one row per partition, one
+row per partition and group) are aggregated on the side.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from quiver.session import work_root
 
 _PID = "_quiver_pid"
 _POS = "_quiver_pos"
+_LOCAL = "_quiver_local"
 
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
@@ -27,27 +28,18 @@ def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
 
 
-def number_within(
+def _within(
     df: DataFrame,
     group: list[str],
     order: list[str | Column],
-    name: str = "ord",
-    num_partitions: int | None = None,
+    name: str,
+    weight: str | None,
+    num_partitions: int | None,
 ) -> DataFrame:
-    """Add ``name``: the 0-based position of each row within its group.
-
-    Rows are ordered by ``order`` inside each ``group``; ties get consecutive
-    positions in an arbitrary order. With an empty ``group`` the position is
-    global. The sorted rows are checkpointed into the session's checkpoint
-    directory, so positions are fixed once computed and survive lost executors.
-    """
     cols = df.columns
     work_root(df.sparkSession)  # makes sure a checkpoint directory is set
     keys = [F.col(c) for c in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    if num_partitions:
-        spread = df.repartitionByRange(num_partitions, *keys)
-    else:
-        spread = df.repartitionByRange(*keys)
+    spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     staged = (
         spread.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
@@ -56,27 +48,29 @@ def number_within(
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
         .checkpoint(eager=True)
     )
+    if weight is None:
+        local = staged.withColumn(_LOCAL, F.col(_POS))
+        amount = F.count(F.lit(1))
+    else:
+        # Rows of one range partition only, so this window is bounded by the
+        # partition size, not by the group size.
+        before = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+        local = staged.withColumn(_LOCAL, F.coalesce(F.sum(weight).over(before), F.lit(0)))
+        amount = F.coalesce(F.sum(weight), F.lit(0))
 
-    # One row per partition: how many rows come before it. Bounded by the
-    # partition count, so it is broadcast.
-    counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.coalesce(
-        F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    offsets = F.broadcast(counts.select(_PID, before.alias("_base")))
+    # One row per partition: the total of the partitions before it. Bounded
+    # by the partition count, so it is broadcast.
+    totals = staged.groupBy(_PID).agg(amount.alias("_n"))
+    earlier = F.coalesce(F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = F.broadcast(totals.select(_PID, earlier.alias("_base")))
+    placed = local.join(offsets, _PID).withColumn("_global", F.col("_base") + F.col(_LOCAL))
 
     if not group:
-        out = staged.join(offsets, _PID)
-        return out.select(*cols, (F.col("_base") + F.col(_POS)).alias(name))
-
-    # One row per (partition, group) chunk; a group's first row is the smallest
-    # global position over its chunks.
-    chunks = (
-        staged.groupBy(_PID, *group)
-        .agg(F.min(_POS).alias("_first"))
-        .join(offsets, _PID)
-        .select(_PID, *group, (F.col("_base") + F.col("_first")).alias("_chunk_start"))
-    )
+        return placed.select(*cols, F.col("_global").alias(name))
+
+    # One row per (partition, group) chunk; a group starts at the smallest
+    # global value over its chunks.
+    chunks = placed.groupBy(_PID, *group).agg(F.min("_global").alias("_chunk_start"))
     starts = chunks.groupBy(*group).agg(F.min("_chunk_start").alias("_group_start"))
     chunk_info = (
         chunks.alias("c")
@@ -84,8 +78,41 @@ def number_within(
         .select(*[F.col(f"c.{c}").alias(c) for c in [_PID, *group]], F.col("s._group_start"))
     )
     # Joining on (partition, group) keeps a large group spread over its partitions.
-    joined = staged.alias("d").join(chunk_info.alias("k"), _null_safe_on("d", "k", [_PID, *group])).join(offsets.alias("o"), F.col(f"d.{_PID}") == F.col(f"o.{_PID}"))
+    joined = placed.alias("d").join(chunk_info.alias("k"), _null_safe_on("d", "k", [_PID, *group]))
     return joined.select(
         *[F.col(f"d.{c}").alias(c) for c in cols],
-        (F.col("o._base") + F.col(f"d.{_POS}") - F.col("k._group_start")).alias(name),
+        (F.col("d._global") - F.col("k._group_start")).alias(name),
     )
+
+
+def number_within(
+    df: DataFrame,
+    group: list[str],
+    order: list[str | Column],
+    name: str = "ord",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its group.
+
+    Rows are ordered by ``order`` inside each ``group``; ties get consecutive
+    positions in an arbitrary order. With an empty ``group`` the position is
+    global. The sorted rows are checkpointed into the session's checkpoint
+    directory, so positions are fixed once computed and survive lost executors.
+    """
+    return _within(df, group, order, name, None, num_partitions)
+
+
+def sum_before_within(
+    df: DataFrame,
+    group: list[str],
+    order: list[str | Column],
+    weight: str,
+    name: str = "base",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows before each row in its group.
+
+    This is a row's offset when the rows of a group are laid end to end, such
+    as a file's first position when a directory's files are concatenated.
+    """
+    return _within(df, group, order, name, weight, num_partitions)

@@ -16,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.functions.text import pad_seq, parent_dir, reading_text, recording_name
 from quiver.operators import manifest as M
-from quiver.operators.ranking import number_within
+from quiver.operators.ranking import sum_before_within
 from quiver.plans import sample_table
 from quiver.plans.storage import save, save_and_read
 from quiver.session import new_folder
@@ -402,15 +402,15 @@ def merge_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate the decodable files of each directory into one numbered series.
 
     Files are taken in path order; a file's first position is the sample
-    count of the files before it in its directory. The offsets come from a
-    window over the per-file counts (one row per file), and are joined back
-    to the samples on the path.
+    count of the files before it in its directory. Those offsets are running
+    sums over the per-file count table (one row per file), computed without
+    gathering a directory in one task, and joined back to the samples on the
+    path.
     """
     decoded = save_and_read(spark, mat.decode_files(all_mat_files(spark, data_dir)), "merge-decoded")
     samples = mat.samples_of(decoded).withColumn("dir", parent_dir("path"))
     counts = samples.groupBy("dir", "path").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("dir").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    offsets = sum_before_within(counts, ["dir"], ["path"], "n", name="base").select("path", "base")
     merged = samples.join(offsets, "path").select(
         "dir",
         F.element_at(F.split(F.col("dir"), r"[/\\]", -1), -1).alias("recording"),
@@ -425,16 +425,23 @@ def merge_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of every enabled entry's ``.mat`` files as a keyed text record.
 
-    Records are numbered per entry in file-path then position order and
-    written to a record folder (the file form of a topic).
+    Records are numbered per entry in file-path then position order: a
+    record's number is its position in the file plus the sample count of the
+    entry's earlier files (running sums over the per-file counts), so the
+    samples themselves are never sorted. Records go to a record folder (the
+    file form of a topic).
     """
     labelled = labelled_mat_files(spark, data_dir).select("path", "dir", "channel", "status", "rate_hz")
     files = with_content(spark, data_dir, labelled)
-    decoded = mat.samples_of(mat.decode_files(files, keep=["dir", "channel", "status", "rate_hz"]))
-    records = decoded.select(
+    decoded = save_and_read(
+        spark, mat.decode_files(files, keep=["dir", "channel", "status", "rate_hz"]), "publish-decoded"
+    )
+    samples = mat.samples_of(decoded)
+    counts = samples.groupBy("dir", "path").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sum_before_within(counts, ["dir"], ["path"], "n", name="base").select("path", "base")
+    records = samples.join(offsets, "path").select(
         F.col("dir").alias("entry_dir"),
-        "path",
-        "seq",
+        (F.col("base") + F.col("seq")).alias("ord"),
         pad_seq("seq").alias("key"),
         F.concat_ws(
             "\t",
@@ -444,9 +451,7 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
             reading_text("value"),
         ).alias("value"),
     )
-    numbered = number_within(records, ["entry_dir"], ["path", "seq"], name="ord")
-    out = numbered.select("entry_dir", "ord", "key", "value")
-    return save_and_read(spark, out, "published-records")
+    return save_and_read(spark, records, "published-records")
 
 
 # ---------------------------------------------------------------------------
