@@ -16,18 +16,20 @@ is above the greatest marker version covering its cell, whenever either was
 written. Those surviving puts are also the greatest versions in the cell, so
 a ``delete_cell`` removes one of them if any is present, and puts below the
 marker never change which. Only cells that carry a ``delete_cell`` need the
-write order; they are replayed one cell at a time with ``applyInPandas``. All
-other cells resolve with a grouped ``max_by``.
+write order; their writes are first cut down to the few that can still decide
+the result (see :func:`_candidates`), then replayed one cell at a time with
+``applyInPandas``. All other cells resolve with a grouped ``max_by``.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.text import CELL_KEY
 from quiver.operators.cells import current_cells
+from quiver.operators.ranking import sum_before_within
 
 _CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 
@@ -78,6 +80,51 @@ def _replay_cell(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+# Cells with up to this many delete_cell events keep their candidate versions
+# with a constant top-k that Spark applies per map task before the shuffle;
+# cells with more take the same, exact, rule without that per-task limit.
+TOP_K = 64
+
+
+def _candidates(puts: DataFrame, pops: DataFrame) -> DataFrame:
+    """The puts of cells with delete_cell events that can still decide the result.
+
+    With ``k`` delete_cell events in a cell, split its writes into the
+    ``k + 1`` intervals between them. Within interval ``j`` only the last put
+    of each version matters, and only the ``k - j + 1`` greatest versions:
+    at most ``k - j`` of them can be removed afterwards, so the result is at
+    least the smallest of them, and a smaller version can only absorb a
+    delete while nothing at or above that bound is present. This keeps at
+    most ``(k + 1)(k + 2) / 2`` puts per cell, however many were written.
+    """
+    events = puts.select(*CELL_KEY, "mutation_id", "version", "value", F.lit(0).alias("is_pop")).unionByName(
+        pops.select(*CELL_KEY, "mutation_id", "version", "value", F.lit(1).alias("is_pop"))
+    )
+    # The number of delete_cell events before each write, per cell, without
+    # gathering a cell in one task.
+    placed = sum_before_within(events, CELL_KEY, ["mutation_id"], "is_pop", name="interval")
+    latest = (
+        placed.where(F.col("is_pop") == 0)
+        .groupBy(*CELL_KEY, "interval", "version")
+        .agg(F.max_by(F.struct("mutation_id", "value"), F.col("mutation_id")).alias("w"))
+        .select(*CELL_KEY, "interval", "version", "w.mutation_id", "w.value")
+    )
+    counts = pops.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("k"))
+    ranked = latest.join(counts, CELL_KEY)
+    by_version = Window.partitionBy(*CELL_KEY, "interval").orderBy(F.col("version").desc())
+    needed = F.col("k") - F.col("interval") + 1
+    few = (
+        ranked.where(F.col("k") < TOP_K)
+        .withColumn("_r", F.row_number().over(by_version))
+        .where(F.col("_r") <= TOP_K)
+        .where(F.col("_r") <= needed)
+    )
+    many = ranked.where(F.col("k") >= TOP_K).withColumn("_r", F.row_number().over(by_version)).where(
+        F.col("_r") <= needed
+    )
+    return few.unionByName(many).select(*CELL_KEY, "mutation_id", "version", "value", F.lit("put").alias("kind"))
+
+
 def apply_mutations(mutations: DataFrame) -> DataFrame:
     """Current cells after replaying the whole log: greatest remaining version and its value."""
     log = mutations.select("mutation_id", *CELL_KEY, "value", "version", "kind")
@@ -86,12 +133,12 @@ def apply_mutations(mutations: DataFrame) -> DataFrame:
         F.col("floor").isNull() | (F.col("version") > F.col("floor"))
     ).drop("floor")
 
-    popped_cells = log.where(F.col("kind") == "delete_cell").select(*CELL_KEY).distinct()
+    pops = log.where(F.col("kind") == "delete_cell")
+    popped_cells = pops.select(*CELL_KEY).distinct()
     plain = surviving.join(popped_cells, CELL_KEY, "left_anti")
     resolved_plain = current_cells(plain).select(*CELL_KEY, "value", "version")
 
-    events = surviving.join(popped_cells, CELL_KEY, "left_semi").unionByName(
-        log.where(F.col("kind") == "delete_cell")
-    )
+    contested = surviving.join(popped_cells, CELL_KEY, "left_semi")
+    events = _candidates(contested, pops).unionByName(pops.select(*CELL_KEY, "mutation_id", "version", "value", "kind"))
     resolved_popped = events.groupBy(*CELL_KEY).applyInPandas(_replay_cell, _CELL_SCHEMA)
     return resolved_plain.unionByName(resolved_popped)

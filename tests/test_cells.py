@@ -174,3 +174,26 @@ def test_replay_handles_delete_cell_order_and_masking(spark):
     got = {(r.qualifier, r.value, r.version) for r in apply_mutations(log).collect()}
     assert got == {("q", "c", 9), ("q2", "z", 6)}
     assert_same(apply_mutations(log), rows_of(apply_mutations(log)))
+
+
+@pytest.mark.parametrize("top_k", [2, 64])
+def test_replay_of_busy_cells_matches_a_sequential_replay(spark, monkeypatch, top_k):
+    import random
+
+    from quiver.operators import mutations
+
+    monkeypatch.setattr(mutations, "TOP_K", top_k)
+    rnd = random.Random(7)
+    rows = []
+    kinds = ["put"] * 12 + ["delete_cell"] * 4 + ["delete_columns", "delete_family", "delete_row"]
+    for i in range(1, 1500):
+        kind = rnd.choice(kinds)
+        row, qual = rnd.choice(["r1", "r2"]), rnd.choice(["a", "b"])
+        fam = None if kind == "delete_row" else "f"
+        q = None if kind in ("delete_row", "delete_family") else qual
+        value = f"v{i}" if kind == "put" else None
+        rows.append({"mutation_id": i, "row_key": row, "family": fam, "qualifier": q, "value": value,
+                     "version": rnd.randint(0, 400), "kind": kind})
+    expected = rows_of(spark.createDataFrame(replay_by_hand(rows), "row_key string, family string, qualifier string, value string, version bigint"))
+    log = spark.createDataFrame([tuple(r[c] for c in ("mutation_id", "row_key", "family", "qualifier", "value", "version", "kind")) for r in rows], LOG_SCHEMA)
+    assert rows_of(apply_mutations(log)) == expected
