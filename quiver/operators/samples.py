@@ -63,16 +63,21 @@ def samples_to_cells(samples: DataFrame) -> DataFrame:
 
 
 def modulo_buckets(samples: DataFrame, n: int) -> DataFrame:
-    """Give each sample ``bucket = seq mod n`` (never negative), one partition per bucket.
+    """Give each sample ``bucket = seq mod n``, never negative."""
+    bucket = F.pmod(F.col("seq"), F.lit(n)).cast("int")
+    return samples.select("recording", "channel", "status", "rate_hz", "seq", bucket.alias("bucket"))
+
+
+def place_by_bucket(bucketed: DataFrame, n: int) -> DataFrame:
+    """Move every bucket into the Spark partition with its number.
 
     ``repartitionById`` places rows by the bucket number itself, unlike a
-    hash repartition, so partition ``i`` holds exactly bucket ``i``.
+    hash repartition, so partition ``i`` holds exactly bucket ``i``. With few
+    buckets each partition holds a large share of the data; for storage,
+    prefer writing with ``partitionBy("bucket")``, which gives every bucket
+    its own folder while many tasks write it.
     """
-    bucket = F.pmod(F.col("seq"), F.lit(n)).cast("int")
-    return (
-        samples.select("recording", "channel", "status", "rate_hz", "seq", bucket.alias("bucket"))
-        .repartitionById(n, F.col("bucket"))
-    )
+    return bucketed.repartitionById(n, F.col("bucket"))
 
 
 def bucket_profile(bucketed: DataFrame) -> DataFrame:
