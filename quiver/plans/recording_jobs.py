@@ -164,7 +164,7 @@ def decode_chosen(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     chosen = chosen_files(spark, data_dir).select("path", "dir", "channel", "status", "rate_hz")
     bound = DRAW_N * entries(spark, data_dir).count()
     files = with_content(spark, data_dir, chosen, bound)
-    decoded = mat.decode_files(files, keep=["dir", "channel", "status", "rate_hz"])
+    decoded = mat.decode_files(files, keep=["channel", "status", "rate_hz"])
     return save_and_read(spark, decoded, name)
 
 

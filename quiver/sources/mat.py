@@ -117,7 +117,7 @@ def _summarizer(keep: list[str], variable: str | None):
             for i in range(batch.num_rows):
                 raw = contents[i].as_buffer()
                 try:
-                    counts.append(int(read_variable(raw if raw is not None else b"", variable).values.size))
+                    counts.append(read_variable(raw if raw is not None else b"", variable, values=False).count)
                     reasons.append(None)
                 except MatDecodeError as err:
                     counts.append(0)

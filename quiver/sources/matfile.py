@@ -68,6 +68,7 @@ class MatVariable:
     name: str
     dims: tuple[int, ...]
     values: np.ndarray  # float64, column-major element order
+    count: int = 0  # number of elements
 
     def ordered(self, order: str = "column") -> np.ndarray:
         """Elements in column-major (stored) or row-major order."""
@@ -130,14 +131,14 @@ def _matrices(buf: memoryview, endian: str):
     return found
 
 
-def _numbers(kind: int, data: memoryview, endian: str) -> np.ndarray:
+def _dtype(kind: int, data: memoryview, endian: str) -> np.dtype:
     code = NUMPY_CODES.get(kind)
     if code is None:
         raise MatDecodeError("no_numeric_variable")
     dtype = np.dtype(code).newbyteorder(endian)
     if len(data) % dtype.itemsize:
         raise MatDecodeError("truncated")
-    return np.frombuffer(data, dtype=dtype).astype(np.float64)
+    return dtype
 
 
 def _read_matrix(data: memoryview, endian: str):
@@ -155,12 +156,14 @@ def _read_matrix(data: memoryview, endian: str):
     return word & 0xFF, bool(word & COMPLEX_FLAG), dims, name, real
 
 
-def read_variable(content: bytes | memoryview, variable: str | None = None) -> MatVariable:
+def read_variable(content: bytes | memoryview, variable: str | None = None, values: bool = True) -> MatVariable:
     """Decode one real numeric matrix from a Level 5 file.
 
     By default the first real double-class matrix is taken (char and other
     non-numeric variables are skipped); ``variable`` picks one by name.
-    Stored integer types are widened to double.
+    Stored integer types are widened to double. With ``values=False`` the
+    file is fully checked but the elements are not converted; ``values`` of
+    the result is then an empty array and ``count`` still holds their number.
     """
     buf = memoryview(content)
     if len(buf) == 0:
@@ -191,10 +194,12 @@ def read_variable(content: bytes | memoryview, variable: str | None = None) -> M
             continue
         if real is None:
             raise MatDecodeError("truncated")
-        values = _numbers(real[0], real[1], endian)
-        if values.size != int(np.prod(dims, dtype=np.int64)):
+        dtype = _dtype(real[0], real[1], endian)
+        count = len(real[1]) // dtype.itemsize
+        if count != int(np.prod(dims, dtype=np.int64)):
             raise MatDecodeError("truncated")
-        return MatVariable(name=name, dims=dims, values=values)
+        data = np.frombuffer(real[1], dtype=dtype).astype(np.float64) if values else np.empty(0)
+        return MatVariable(name=name, dims=dims, values=data, count=count)
     raise MatDecodeError("no_numeric_variable")
 
 
