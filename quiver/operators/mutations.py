@@ -16,9 +16,10 @@ is above the greatest marker version covering its cell, whenever either was
 written. Those surviving puts are also the greatest versions in the cell, so
 a ``delete_cell`` removes one of them if any is present, and puts below the
 marker never change which. Only cells that carry a ``delete_cell`` need the
-write order; their writes are first cut down to the few that can still decide
-the result (see :func:`_candidates`), then replayed one cell at a time with
-``applyInPandas``. All other cells resolve with a grouped ``max_by``.
+write order; they are replayed one cell at a time with ``applyInPandas``,
+and a cell with more than ``REPLAY_ROWS`` surviving puts is first cut down to
+the few writes that can still decide its result (see :func:`_candidates`).
+All other cells resolve with a grouped ``max_by``.
 """
 
 from __future__ import annotations
@@ -80,6 +81,10 @@ def _replay_cell(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+# Cells with delete_cell events and at most this many surviving puts are
+# replayed as they are; busier cells are first cut down to their candidates.
+REPLAY_ROWS = 100_000
+
 # Cells with up to this many delete_cell events keep their candidate versions
 # with a constant top-k that Spark applies per map task before the shuffle;
 # cells with more take the same, exact, rule without that per-task limit.
@@ -138,7 +143,19 @@ def apply_mutations(mutations: DataFrame) -> DataFrame:
     plain = surviving.join(popped_cells, CELL_KEY, "left_anti")
     resolved_plain = current_cells(plain).select(*CELL_KEY, "value", "version")
 
-    contested = surviving.join(popped_cells, CELL_KEY, "left_semi")
-    events = _candidates(contested, pops).unionByName(pops.select(*CELL_KEY, "mutation_id", "version", "value", "kind"))
+    contested = surviving.join(popped_cells, CELL_KEY, "left_semi").select(
+        *CELL_KEY, "mutation_id", "version", "value", "kind"
+    )
+    pop_events = pops.select(*CELL_KEY, "mutation_id", "version", "value", "kind")
+    busy = contested.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > REPLAY_ROWS)
+    if busy.limit(1).count() == 0:
+        events = contested.unionByName(pop_events)
+    else:
+        busy = busy.select(*CELL_KEY)
+        events = (
+            contested.join(busy, CELL_KEY, "left_anti")
+            .unionByName(_candidates(contested.join(busy, CELL_KEY, "left_semi"), pops.join(busy, CELL_KEY, "left_semi")))
+            .unionByName(pop_events)
+        )
     resolved_popped = events.groupBy(*CELL_KEY).applyInPandas(_replay_cell, _CELL_SCHEMA)
     return resolved_plain.unionByName(resolved_popped)
