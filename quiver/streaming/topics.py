@@ -7,10 +7,10 @@ only a matter of how the stream is opened:
   Kafka source, capping intake per trigger with ``maxOffsetsPerTrigger``
   (records per second per partition x partitions x trigger seconds).
 * :class:`FileTopic` reads a folder of Parquet record files with the file
-  source. :func:`publish_to_files` lays a record table out as such a folder,
-  each file holding at most one trigger's worth of one partition's
-  consecutive offsets, so ``maxFilesPerTrigger`` = number of partitions caps
-  intake the same way.
+  source. :func:`publish_to_files` lays a record table out as such a folder
+  in (partition, offset) order, each file holding at most one trigger's
+  share of one partition's records, so ``maxFilesPerTrigger`` = number of
+  partitions caps intake the same way.
 """
 
 from __future__ import annotations
@@ -100,11 +100,11 @@ def publish_to_files(
     per_partition_rate: int = RECORDS_PER_SECOND_PER_PARTITION,
     order: tuple[str, str] = ("partition", "offset"),
 ) -> int:
-    """Write a record table as a file topic; returns the records per file.
+    """Write a record table as a file topic; returns the most records per file.
 
-    A range partitioning on ``(partition, offset)`` keeps each file to
-    consecutive offsets, and ``maxRecordsPerFile`` keeps it to one trigger's
-    share of one partition.
+    A range partitioning on ``(partition, offset)`` keeps each file to a run
+    of consecutive records, and ``maxRecordsPerFile`` keeps it to one
+    trigger's share of one partition.
     """
     per_file = max(1, int(per_partition_rate * trigger_seconds))
     (
