@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quiver.functions.text import CELL_KEY, is_digits, parse_reading
+from quiver.functions.text import CELL_KEY, parse_reading
 
 CELL_COLUMNS = [*CELL_KEY, "value", "version"]
 
@@ -204,7 +204,6 @@ __all__ = [
     "delete_family",
     "delete_latest",
     "delete_rows",
-    "is_digits",
     "key_range_scan",
     "key_regex_scan",
     "multi_get",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from quiver.functions.text import ends_with_mat, recording_name
+from quiver.functions.text import ends_with_mat
 from quiver.sources.matfile import MatDecodeError, read_variable
 
 # Elements per output batch: bounds the memory a task holds per batch.
@@ -105,10 +105,6 @@ def mat_paths(files: DataFrame) -> DataFrame:
     return files.where(ends_with_mat("path"))
 
 
-def with_recording(df: DataFrame) -> DataFrame:
-    return df.withColumn("recording", recording_name("path"))
-
-
 def _summarizer(keep: list[str], variable: str | None):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -114,8 +114,3 @@ def publish_to_files(
         .parquet(path)
     )
     return per_file
-
-
-def file_topic_for(spark: SparkSession, path: str, partitions: int) -> FileTopic:
-    """A capped file topic over ``path``: one file per partition per trigger."""
-    return FileTopic(path, RECORD_SCHEMA, max_files_per_trigger=max(1, partitions))
