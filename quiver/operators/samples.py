@@ -8,7 +8,7 @@ them into the Parquet scan, and a table written sorted by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions.text import pad_seq, reading_text
@@ -101,23 +101,33 @@ def sequence_gaps(samples: DataFrame) -> DataFrame:
     """Maximal runs of missing positions between 0 and each series' last position.
 
     Consecutive positions form islands: within a series, ``seq - rank`` is
-    constant along a run without holes. The ranks come from
-    :func:`number_within`, which spreads a large series over many tasks; only
-    the islands (one row per run) are then ordered per series.
+    constant along a run without holes. Islands are then numbered in
+    position order and each is joined to the one before it; the gap between
+    them is a missing run, and a first island starting above 0 leaves a run
+    from 0. Both numberings come from :func:`number_within`, so neither a
+    long series nor one with many holes is gathered in one task.
     """
     positions = samples.select(*SERIES_KEY, "seq").distinct()
     ranked = number_within(positions, SERIES_KEY, ["seq"], name="rank")
     islands = ranked.groupBy(*SERIES_KEY, (F.col("seq") - F.col("rank")).alias("island")).agg(
         F.min("seq").alias("lo"), F.max("seq").alias("hi")
     )
-    # The run before an island ends one below it and starts one above the
-    # previous island, or at 0 for the first island.
-    w = Window.partitionBy(*SERIES_KEY).orderBy("lo")
-    gaps = islands.select(
-        *SERIES_KEY,
-        F.coalesce(F.lag("hi").over(w) + 1, F.lit(0)).alias("gap_start"),
-        (F.col("lo") - 1).alias("gap_end"),
+    ordered = number_within(islands.drop("island"), SERIES_KEY, ["lo"], name="i")
+    previous = ordered.select(*SERIES_KEY, (F.col("i") + 1).alias("i"), F.col("hi").alias("prev_hi"))
+    gaps = ordered.alias("o").join(previous.alias("p"), _same(SERIES_KEY + ["i"]), "left").select(
+        *[F.col(f"o.{c}").alias(c) for c in SERIES_KEY],
+        F.coalesce(F.col("p.prev_hi") + 1, F.lit(0)).alias("gap_start"),
+        (F.col("o.lo") - 1).alias("gap_end"),
     )
     return gaps.where(F.col("gap_end") >= F.col("gap_start")).withColumn(
         "n_missing", F.col("gap_end") - F.col("gap_start") + 1
     )
+
+
+def _same(cols: list[str]):
+    """Null-safe equality of the ``o`` and ``p`` sides on ``cols``."""
+    cond = None
+    for c in cols:
+        term = F.col(f"o.{c}").eqNullSafe(F.col(f"p.{c}"))
+        cond = term if cond is None else cond & term
+    return cond
