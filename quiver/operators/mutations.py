@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quiver.functions.text import CELL_KEY
 from quiver.operators.cells import current_cells
-from quiver.operators.ranking import sum_before_within
+from quiver.operators.ranking import number_within, sum_before_within
 
 _CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 
@@ -120,13 +120,15 @@ def _candidates(puts: DataFrame, pops: DataFrame) -> DataFrame:
     needed = F.col("k") - F.col("interval") + 1
     few = (
         ranked.where(F.col("k") < TOP_K)
-        .withColumn("_r", F.row_number().over(by_version))
+        .withColumn("_r", F.row_number().over(by_version).cast("long"))
         .where(F.col("_r") <= TOP_K)
         .where(F.col("_r") <= needed)
     )
-    many = ranked.where(F.col("k") >= TOP_K).withColumn("_r", F.row_number().over(by_version)).where(
-        F.col("_r") <= needed
-    )
+    # Busier cells rank their versions with a range-partitioned numbering, so
+    # an interval holding millions of versions is not sorted by one task.
+    many = number_within(
+        ranked.where(F.col("k") >= TOP_K), [*CELL_KEY, "interval"], [F.col("version").desc()], name="_r0"
+    ).withColumn("_r", F.col("_r0") + 1).drop("_r0").where(F.col("_r") <= needed)
     return few.unionByName(many).select(*CELL_KEY, "mutation_id", "version", "value", F.lit("put").alias("kind"))
 
 
