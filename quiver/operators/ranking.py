@@ -102,6 +102,10 @@ def number_within(
     return _within(df, group, order, name, None, num_partitions)
 
 
+# Inputs of at most this many rows are small enough for one window sort.
+SMALL_ROWS = 1_000_000
+
+
 def sum_before_within(
     df: DataFrame,
     group: list[str],
@@ -109,10 +113,18 @@ def sum_before_within(
     weight: str,
     name: str = "base",
     num_partitions: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the rows before each row in its group.
 
     This is a row's offset when the rows of a group are laid end to end, such
     as a file's first position when a directory's files are concatenated.
+    Inputs are usually small tables (one row per file); when a count shows
+    at most ``small_rows`` rows (default ``SMALL_ROWS``), a plain window does
+    the job, and larger inputs take the range-partitioned path.
     """
+    limit = SMALL_ROWS if small_rows is None else small_rows
+    if df.count() <= limit:
+        before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum(weight).over(before), F.lit(0)))
     return _within(df, group, order, name, weight, num_partitions)

@@ -62,8 +62,13 @@ def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame, bound: i
 
 
 def all_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``.mat`` file with its content; the suffix filter is applied before content is read."""
-    return mat.mat_paths(read_table(spark, data_dir, "mat_files").select("path", "content"))
+    """Every ``.mat`` file with its content and recording name.
+
+    The suffix filter is applied before content is read, and the name is
+    worked out once per file rather than once per decoded element.
+    """
+    files = mat.mat_paths(read_table(spark, data_dir, "mat_files").select("path", "content"))
+    return files.withColumn("recording", recording_name("path"))
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +127,9 @@ def mat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     The decode runs once into a staging folder; samples and rejects are both
     read from it.
     """
-    decoded = save_and_read(spark, mat.decode_files(all_mat_files(spark, data_dir)), "mat-decoded")
+    decoded = save_and_read(spark, mat.decode_files(all_mat_files(spark, data_dir), keep=["recording"]), "mat-decoded")
     save(mat.rejects_of(decoded), new_folder(spark, "mat-rejects"))
-    return mat.samples_of(decoded).select("path", recording_name("path").alias("recording"), "seq", "value")
+    return mat.samples_of(decoded).select("path", "recording", "seq", "value")
 
 
 def mat_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +140,8 @@ def mat_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded matrix flattened row by row: element (i, j) of R x C gets i*C + j."""
-    decoded = mat.decode_files(all_mat_files(spark, data_dir), order="row")
-    return mat.samples_of(decoded).select("path", recording_name("path").alias("recording"), "seq", "value")
+    decoded = mat.decode_files(all_mat_files(spark, data_dir), keep=["recording"], order="row")
+    return mat.samples_of(decoded).select("path", "recording", "seq", "value")
 
 
 def keep_greater_path(samples: DataFrame, files: DataFrame, series: list[str]) -> DataFrame:
@@ -161,10 +166,12 @@ def keep_greater_path(samples: DataFrame, files: DataFrame, series: list[str]) -
 
 def decode_chosen(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Decode the drawn files of every enabled entry once, into a staging folder."""
-    chosen = chosen_files(spark, data_dir).select("path", "dir", "channel", "status", "rate_hz")
+    chosen = chosen_files(spark, data_dir).select(
+        "path", recording_name("path").alias("recording"), "channel", "status", "rate_hz"
+    )
     bound = DRAW_N * entries(spark, data_dir).count()
     files = with_content(spark, data_dir, chosen, bound)
-    decoded = mat.decode_files(files, keep=["channel", "status", "rate_hz"])
+    decoded = mat.decode_files(files, keep=["recording", "channel", "status", "rate_hz"])
     return save_and_read(spark, decoded, name)
 
 
@@ -182,19 +189,19 @@ def ingest(
     Rejects go to ``quarantine``; the ledger rows (one per file that gave
     samples) are appended only after the samples write has committed.
     """
-    samples = mat.samples_of(decoded).withColumn("recording", recording_name("path"))
+    samples = mat.samples_of(decoded)
     rows = samples.select(
         "recording", "channel", "status", "rate_hz", "seq", "value",
         F.lit(0).cast("bigint").alias("version"), F.col("path").alias("origin"),
     )
     sample_table.write_load(rows, table, run_id)
     mat.rejects_of(decoded).write.mode("append").parquet(quarantine)
-    counts = samples.groupBy("path").agg(F.count(F.lit(1)).alias("n_samples"))
+    counts = samples.groupBy("path", "recording").agg(F.count(F.lit(1)).alias("n_samples"))
     ledger_rows = counts.select(
         F.lit(run_id).alias("run_id"),
         F.lit(run_ts).cast("timestamp").alias("run_ts"),
         "path",
-        recording_name("path").alias("recording"),
+        "recording",
         "n_samples",
     )
     ledger_rows.write.mode("append").parquet(ledger)
@@ -254,7 +261,7 @@ def bulk_load_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_chosen(spark, data_dir, "bulk-decoded")
     samples = mat.samples_of(decoded)
     cells = samples.select(
-        F.concat(pad_seq("seq"), F.lit("_"), recording_name("path")).alias("row_key"),
+        F.concat(pad_seq("seq"), F.lit("_"), F.col("recording")).alias("row_key"),
         F.col("status").alias("family"),
         F.concat(F.col("channel"), F.lit("_"), F.col("rate_hz").cast("string")).alias("qualifier"),
         "value",
@@ -408,14 +415,13 @@ def merge_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     path.
     """
     decoded = save_and_read(spark, mat.decode_files(all_mat_files(spark, data_dir)), "merge-decoded")
-    samples = mat.samples_of(decoded).withColumn("dir", parent_dir("path"))
-    counts = samples.groupBy("dir", "path").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sum_before_within(counts, ["dir"], ["path"], "n", name="base").select("path", "base")
+    samples = mat.samples_of(decoded)
+    counts = samples.groupBy("path").agg(F.count(F.lit(1)).alias("n")).withColumn("dir", parent_dir("path"))
+    offsets = sum_before_within(counts, ["dir"], ["path"], "n", name="base").select(
+        "path", "dir", F.element_at(F.split(F.col("dir"), r"[/\\]", -1), -1).alias("recording"), "base"
+    )
     merged = samples.join(offsets, "path").select(
-        "dir",
-        F.element_at(F.split(F.col("dir"), r"[/\\]", -1), -1).alias("recording"),
-        (F.col("base") + F.col("seq")).alias("seq"),
-        "value",
+        "dir", "recording", (F.col("base") + F.col("seq")).alias("seq"), "value"
     )
     return save_and_read(spark, merged, "merged-archive", partition_by=["recording"]).select(
         "dir", "recording", "seq", "value"
@@ -431,10 +437,12 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     samples themselves are never sorted. Records go to a record folder (the
     file form of a topic).
     """
-    labelled = labelled_mat_files(spark, data_dir).select("path", "dir", "channel", "status", "rate_hz")
+    labelled = labelled_mat_files(spark, data_dir).select(
+        "path", recording_name("path").alias("recording"), "dir", "channel", "status", "rate_hz"
+    )
     files = with_content(spark, data_dir, labelled)
     decoded = save_and_read(
-        spark, mat.decode_files(files, keep=["dir", "channel", "status", "rate_hz"]), "publish-decoded"
+        spark, mat.decode_files(files, keep=["recording", "dir", "channel", "status", "rate_hz"]), "publish-decoded"
     )
     samples = mat.samples_of(decoded)
     counts = samples.groupBy("dir", "path").agg(F.count(F.lit(1)).alias("n"))
@@ -445,7 +453,7 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         pad_seq("seq").alias("key"),
         F.concat_ws(
             "\t",
-            recording_name("path"),
+            F.col("recording"),
             F.col("status"),
             F.concat(F.col("channel"), F.lit("_"), F.col("rate_hz").cast("string")),
             reading_text("value"),

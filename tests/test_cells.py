@@ -184,6 +184,9 @@ def test_replay_of_busy_cells_matches_a_sequential_replay(spark, monkeypatch, to
 
     monkeypatch.setattr(mutations, "TOP_K", top_k)
     monkeypatch.setattr(mutations, "REPLAY_ROWS", 10)
+    from quiver.operators import ranking
+
+    monkeypatch.setattr(ranking, "SMALL_ROWS", 0)
     rnd = random.Random(7)
     rows = []
     kinds = ["put"] * 12 + ["delete_cell"] * 4 + ["delete_columns", "delete_family", "delete_row"]
