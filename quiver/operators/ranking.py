@@ -91,6 +91,7 @@ def number_within(
     order: list[str | Column],
     name: str = "ord",
     num_partitions: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its group.
 
@@ -98,7 +99,12 @@ def number_within(
     positions in an arbitrary order. With an empty ``group`` the position is
     global. The sorted rows are checkpointed into the session's checkpoint
     directory, so positions are fixed once computed and survive lost executors.
+    With ``small_rows`` set, an input that a count shows to have at most that
+    many rows is numbered with a plain window instead.
     """
+    if small_rows is not None and df.count() <= small_rows:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     return _within(df, group, order, name, None, num_partitions)
 
 

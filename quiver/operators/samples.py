@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions.text import pad_seq, reading_text
-from quiver.operators.ranking import number_within
+from quiver.operators.ranking import SMALL_ROWS, number_within
 from quiver.operators.records import SERIES_KEY
 
 
@@ -112,7 +112,8 @@ def sequence_gaps(samples: DataFrame) -> DataFrame:
     islands = ranked.groupBy(*SERIES_KEY, (F.col("seq") - F.col("rank")).alias("island")).agg(
         F.min("seq").alias("lo"), F.max("seq").alias("hi")
     )
-    ordered = number_within(islands.drop("island"), SERIES_KEY, ["lo"], name="i")
+    # One row per run without holes: usually few enough for a plain window.
+    ordered = number_within(islands.drop("island"), SERIES_KEY, ["lo"], name="i", small_rows=SMALL_ROWS)
     previous = ordered.select(*SERIES_KEY, (F.col("i") + 1).alias("i"), F.col("hi").alias("prev_hi"))
     gaps = ordered.alias("o").join(previous.alias("p"), _same(SERIES_KEY + ["i"]), "left").select(
         *[F.col(f"o.{c}").alias(c) for c in SERIES_KEY],
