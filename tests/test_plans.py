@@ -51,3 +51,20 @@ def test_key_ranges_are_stored_one_folder_per_range(spark, sf001):
 def test_table_lifecycle_steps(spark, sf001):
     steps = {r.step: r.n_rows for r in table_jobs.table_lifecycle(spark, sf001).collect()}
     assert steps["created"] == 0 and steps["loaded"] > 0 and steps["truncated"] == 0 and "dropped" in steps
+
+
+def test_only_decoders_and_replays_run_python(spark, sf001):
+    """Table jobs stay inside the JVM; Python runs only where files are decoded or cells replayed."""
+    from quiver.plans import cell_jobs, feed_jobs
+
+    python_nodes = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "FlatMapGroupsInPandas", "PythonMapInArrow")
+    jvm_only = [
+        cell_jobs.table_scan, cell_jobs.cell_versions, cell_jobs.delete_latest_cell, cell_jobs.purge_matching_rows,
+        cell_jobs.cells_to_samples, record_jobs.records_to_samples, record_jobs.sample_range, record_jobs.scan_column,
+        record_jobs.sequence_gaps, record_jobs.stream_rejects, feed_jobs.number_samples, table_jobs.machine_rows,
+        recording_jobs.label_files, recording_jobs.sample_files,
+    ]
+    for job in jvm_only:
+        plan = _plan(job(spark, sf001))
+        assert not any(node in plan for node in python_nodes), job.__name__
+    assert "MapInArrow" in _plan(recording_jobs.matrix_flatten(spark, sf001))
