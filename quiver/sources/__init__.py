@@ -1,0 +1 @@
+"""Readers: named input tables, file listings, and MAT and SQLite decoding on executors."""

@@ -1,0 +1,2 @@
+"""Structured Streaming: record and feed transports, micro-batch loads and
+checkpointed per-feed state."""

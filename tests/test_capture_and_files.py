@@ -107,3 +107,22 @@ def test_draw_is_bounded_and_repeatable(spark):
     assert counts == {"g3": 3, "g10": 5}
     again = M.sample_files(files, n=5, seed="42")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_files_listed_from_disk_decode_like_the_table(spark, scratch_dir):
+    import numpy as np
+
+    from quiver.sources import mat
+    from quiver.sources.files import read_binary_files
+    from quiver.sources.matfile import write_level5
+
+    os.makedirs(os.path.join(scratch_dir, "raw", "M1", "inner"), exist_ok=True)
+    for i in range(3):
+        with open(os.path.join(scratch_dir, "raw", "M1", "inner", f"r{i}.mat"), "wb") as fh:
+            fh.write(write_level5([("x", np.arange(5.0) + i)]))
+    with open(os.path.join(scratch_dir, "raw", "M1", "notes.txt"), "w") as fh:
+        fh.write("0.5\n")
+    listing = read_binary_files(spark, os.path.join(scratch_dir, "raw"), "*.mat")
+    assert listing.count() == 3 and set(listing.columns) == {"path", "modification_time", "length", "content"}
+    out = mat.samples_of(mat.decode_files(listing)).collect()
+    assert len(out) == 15 and sorted({r.value for r in out})[-1] == 6.0
