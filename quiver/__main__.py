@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m quiver recording_jobs.ingest_recordings /data/tables --show 20
-    spark-submit quiver/__main__.py cell_jobs.apply_cell_mutations /data/tables --out /data/cells-now
+    python -m quiver cell_jobs.apply_cell_mutations /data/tables --out /data/cells-now
 
 The job is ``<module>.<function>`` of ``quiver.plans``; its result is either
 written as Parquet to ``--out`` or its first ``--show`` rows are printed.
