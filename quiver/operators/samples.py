@@ -8,11 +8,10 @@ them into the Parquet scan, and a table written sorted by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.text import pad_seq, reading_text
-from quiver.operators.ranking import SMALL_ROWS, number_within
 from quiver.operators.records import SERIES_KEY
 
 
@@ -97,38 +96,34 @@ def inventory(samples: DataFrame) -> DataFrame:
     )
 
 
-def sequence_gaps(samples: DataFrame) -> DataFrame:
+# Positions per block when looking for gaps: a window never holds more than
+# one block of one series.
+GAP_BLOCK = 1 << 16
+
+
+def sequence_gaps(samples: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
     """Maximal runs of missing positions between 0 and each series' last position.
 
-    Consecutive positions form islands: within a series, ``seq - rank`` is
-    constant along a run without holes. Islands are then numbered in
-    position order and each is joined to the one before it; the gap between
-    them is a missing run, and a first island starting above 0 leaves a run
-    from 0. Both numberings come from :func:`number_within`, so neither a
-    long series nor one with many holes is gathered in one task.
+    Positions are cut into blocks of ``block`` consecutive values. Inside a
+    block, a jump from one position to the next larger one by more than 1
+    is a gap; between blocks, the gap runs from the last position of one
+    non-empty block to the first of the next (the first block starts after
+    position -1, so a series that does not start at 0 has a leading gap).
+    Windows therefore hold one block of one series, however long the series,
+    and only one row per block is ordered per series.
     """
-    positions = samples.select(*SERIES_KEY, "seq").distinct()
-    ranked = number_within(positions, SERIES_KEY, ["seq"], name="rank")
-    islands = ranked.groupBy(*SERIES_KEY, (F.col("seq") - F.col("rank")).alias("island")).agg(
-        F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    )
-    # One row per run without holes: usually few enough for a plain window.
-    ordered = number_within(islands.drop("island"), SERIES_KEY, ["lo"], name="i", small_rows=SMALL_ROWS)
-    previous = ordered.select(*SERIES_KEY, (F.col("i") + 1).alias("i"), F.col("hi").alias("prev_hi"))
-    gaps = ordered.alias("o").join(previous.alias("p"), _same(SERIES_KEY + ["i"]), "left").select(
-        *[F.col(f"o.{c}").alias(c) for c in SERIES_KEY],
-        F.coalesce(F.col("p.prev_hi") + 1, F.lit(0)).alias("gap_start"),
-        (F.col("o.lo") - 1).alias("gap_end"),
+    pos = samples.select(*SERIES_KEY, "seq").withColumn("block", F.floor(F.col("seq") / F.lit(block)))
+    in_block = Window.partitionBy(*SERIES_KEY, "block").orderBy("seq")
+    inner = (
+        pos.withColumn("prev", F.lag("seq").over(in_block))
+        .where(F.col("seq") - F.col("prev") > 1)
+        .select(*SERIES_KEY, (F.col("prev") + 1).alias("gap_start"), (F.col("seq") - 1).alias("gap_end"))
     )
-    return gaps.where(F.col("gap_end") >= F.col("gap_start")).withColumn(
-        "n_missing", F.col("gap_end") - F.col("gap_start") + 1
+    bounds = pos.groupBy(*SERIES_KEY, "block").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    by_block = Window.partitionBy(*SERIES_KEY).orderBy("block")
+    across = (
+        bounds.withColumn("prev_hi", F.coalesce(F.lag("hi").over(by_block), F.lit(-1)))
+        .where(F.col("lo") - F.col("prev_hi") > 1)
+        .select(*SERIES_KEY, (F.col("prev_hi") + 1).alias("gap_start"), (F.col("lo") - 1).alias("gap_end"))
     )
-
-
-def _same(cols: list[str]):
-    """Null-safe equality of the ``o`` and ``p`` sides on ``cols``."""
-    cond = None
-    for c in cols:
-        term = F.col(f"o.{c}").eqNullSafe(F.col(f"p.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
+    return inner.unionByName(across).withColumn("n_missing", F.col("gap_end") - F.col("gap_start") + 1)
