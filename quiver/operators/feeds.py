@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions.text import is_reading, pad_seq
-from quiver.operators.ranking import number_within
+from quiver.operators.ranking import number_by_blocks
 
 LABEL_COLUMNS = ["recording", "status", "channel", "rate_hz"]
 
@@ -25,9 +25,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``seq``: the 0-based rank of ``offset`` among the feed's distinct offsets.
 
-    Bad lines take a number too. A long feed is spread over many tasks.
+    Bad lines take a number too. Offsets are unique integers within a feed
+    once repeats are dropped, so a long feed is numbered block by block over
+    many tasks.
     """
-    return number_within(distinct_lines(lines), ["feed"], ["offset"], name="seq")
+    return number_by_blocks(distinct_lines(lines), ["feed"], "offset", name="seq")
 
 
 def line_rejects(numbered: DataFrame) -> DataFrame:

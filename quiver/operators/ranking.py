@@ -134,3 +134,23 @@ def sum_before_within(
         before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(name, F.coalesce(F.sum(weight).over(before), F.lit(0)))
     return _within(df, group, order, name, weight, num_partitions)
+
+
+def number_by_blocks(df: DataFrame, group: list[str], order: str, name: str = "ord", block: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the 0-based position within the group, for a distinct integer ``order``.
+
+    Rows are cut into blocks of ``block`` consecutive ``order`` values; each
+    row is numbered inside its block by a window that holds at most one block
+    of one group, and the counts of the group's earlier blocks (one row per
+    block) are added. Unlike :func:`number_within` this needs no sampling or
+    checkpoint, but it relies on ``order`` being an integer that is unique
+    within the group, such as a line offset.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    local = (F.row_number().over(Window.partitionBy(*group, "_block").orderBy(order)) - 1).cast("long")
+    counts = blocked.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select(*group, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    cols = df.columns
+    joined = blocked.withColumn("_local", local).alias("d").join(bases.alias("b"), _null_safe_on("d", "b", [*group, "_block"]))
+    return joined.select(*[F.col(f"d.{c}").alias(c) for c in cols], (F.col("b._base") + F.col("d._local")).alias(name))
