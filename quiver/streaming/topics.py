@@ -114,3 +114,18 @@ def publish_to_files(
         .parquet(path)
     )
     return per_file
+
+
+def publish_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Write keyed records (``key``, ``value`` text) to a Kafka topic in one batch.
+
+    Needs Spark's Kafka connector on the classpath; the key decides the
+    topic partition, so a position's records stay in one partition.
+    """
+    (
+        records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
