@@ -121,15 +121,18 @@ def sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # Decoding
 
 
-def mat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def mat_samples(spark: SparkSession, data_dir: str, order: str = "column", variable: str | None = None) -> DataFrame:
     """Every element of every decodable ``.mat`` file; undecodable files are quarantined.
 
-    The decode runs once into a staging folder; samples and rejects are both
-    read from it.
+    ``order`` is ``"column"`` (MAT's stored order) or ``"row"``; ``variable``
+    names the matrix to read, by default the first real double matrix. The
+    decode runs once into a staging folder; samples and rejects are both read
+    from it.
     """
-    decoded = save_and_read(spark, mat.decode_files(all_mat_files(spark, data_dir), keep=["recording"]), "mat-decoded")
-    save(mat.rejects_of(decoded), new_folder(spark, "mat-rejects"))
-    return mat.samples_of(decoded).select("path", "recording", "seq", "value")
+    decoded = mat.decode_files(all_mat_files(spark, data_dir), keep=["recording"], order=order, variable=variable)
+    staged = save_and_read(spark, decoded, "mat-decoded")
+    save(mat.rejects_of(staged), new_folder(spark, "mat-rejects"))
+    return mat.samples_of(staged).select("path", "recording", "seq", "value")
 
 
 def mat_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
