@@ -62,28 +62,41 @@ def apply_cell_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_and_read(spark, apply_mutations(_log(spark, data_dir)), "cells-replayed")
 
 
-def cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three versions of every cell, newest first."""
-    return versions(spark, data_dir).select(*CELL_KEY, "version", "value", "rank")
+def cell_versions(spark: SparkSession, data_dir: str, max_versions: int = MAX_VERSIONS) -> DataFrame:
+    """Up to ``max_versions`` (3) versions of every cell, newest first."""
+    return versions(spark, data_dir, max_versions).select(*CELL_KEY, "version", "value", "rank")
 
 
-def scan_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    family, qualifier = FAMILY_SCAN
+def scan_family(
+    spark: SparkSession, data_dir: str, family: str = FAMILY_SCAN[0], qualifier: str = FAMILY_SCAN[1]
+) -> DataFrame:
+    """Per row with any cell in ``family``: its ``qualifier`` value, or null."""
     return C.scan_family(current(spark, data_dir), family, qualifier)
 
 
-def key_regex_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.key_regex_scan(current(spark, data_dir), REGEX_PATTERN).select(*CELL_KEY, "value")
+def key_regex_scan(spark: SparkSession, data_dir: str, pattern: str = REGEX_PATTERN) -> DataFrame:
+    """Current cells of rows whose key matches ``pattern`` anywhere in it."""
+    return C.key_regex_scan(current(spark, data_dir), pattern).select(*CELL_KEY, "value")
 
 
-def multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    prefix, first, count = MULTI_GET
+def multi_get(
+    spark: SparkSession, data_dir: str, prefix: str = MULTI_GET[0], first: int = MULTI_GET[1], count: int = MULTI_GET[2]
+) -> DataFrame:
+    """Cells of the keys ``prefix + (first + i)`` for ``i < count``, in request order."""
     return C.multi_get(current(spark, data_dir), C.request_keys(spark, prefix, first, count))
 
 
-def column_value_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    family, qualifier, value = VALUE_FILTER
-    return C.column_value_filter(current(spark, data_dir), family, qualifier, value).select(*CELL_KEY, "value")
+def column_value_filter(
+    spark: SparkSession,
+    data_dir: str,
+    family: str = VALUE_FILTER[0],
+    qualifier: str = VALUE_FILTER[1],
+    value: str = VALUE_FILTER[2],
+    keep_missing: bool = True,
+) -> DataFrame:
+    """Whole rows whose ``family:qualifier`` equals ``value`` (and, by default, rows lacking it)."""
+    filtered = C.column_value_filter(current(spark, data_dir), family, qualifier, value, keep_missing)
+    return filtered.select(*CELL_KEY, "value")
 
 
 def _remaining(versions_df: DataFrame) -> DataFrame:
@@ -91,24 +104,29 @@ def _remaining(versions_df: DataFrame) -> DataFrame:
 
 
 def delete_latest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions after removing the newest version of every cell named by a delete_cell."""
     return _remaining(C.delete_latest(versions(spark, data_dir), _targets(spark, data_dir, "delete_cell")))
 
 
 def delete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions after removing every version of the cells named by delete_columns."""
     return _remaining(C.delete_columns(versions(spark, data_dir), _targets(spark, data_dir, "delete_columns")))
 
 
 def delete_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions after removing the (row, family) pairs named by delete_family."""
     return _remaining(C.delete_family(versions(spark, data_dir), _targets(spark, data_dir, "delete_family")))
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions after removing the rows named by delete_row (exact keys)."""
     return _remaining(C.delete_rows(versions(spark, data_dir), _targets(spark, data_dir, "delete_row")))
 
 
-def purge_matching_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_matching_rows(
+    spark: SparkSession, data_dir: str, pattern: str = PURGE[0], family: str = PURGE[1], qualifier: str = PURGE[2]
+) -> DataFrame:
     """Matched samples (sorted by position) and the stored remaining table, as one result."""
-    pattern, family, qualifier = PURGE
     matched, remaining = C.purge_matching_rows(current(spark, data_dir), pattern, family, qualifier)
     kept = save_and_read(spark, remaining.select(*CELL_KEY, "value"), "cells-purged")
     return matched.select(F.lit("matched").alias("part"), *CELL_KEY, "value", "seq").unionByName(
@@ -117,19 +135,24 @@ def purge_matching_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct row keys and cells of the current table."""
     return C.count_rows(current(spark, data_dir))
 
 
 def assemble_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per row key with its cells in family and qualifier order."""
     return C.assemble_rows(current(spark, data_dir))
 
 
 def cells_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, labelled samples recovered from the current signal cells."""
     return C.signal_cells_to_samples(current(spark, data_dir))
 
 
-def scan_column_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    family, qualifier = SIGNAL_COLUMN
+def scan_column_cells(
+    spark: SparkSession, data_dir: str, family: str = SIGNAL_COLUMN[0], qualifier: str = SIGNAL_COLUMN[1]
+) -> DataFrame:
+    """One status family and channel qualifier over all signal rows, as samples by position."""
     return C.scan_column_cells(current(spark, data_dir), family, qualifier)
 
 

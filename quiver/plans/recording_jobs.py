@@ -112,9 +112,9 @@ def unmatched_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.unmatched_files(listing(spark, data_dir).select("path"), entries(spark, data_dir))
 
 
-def sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most 100 files per manifest entry by a seeded md5 draw."""
-    return chosen_files(spark, data_dir).select("dir", "path", F.col("rank").cast("int").alias("rank"))
+def sample_files(spark: SparkSession, data_dir: str, n: int = DRAW_N, seed: str = DRAW_SEED) -> DataFrame:
+    """At most ``n`` (100) files per manifest entry by a draw seeded with ``seed``."""
+    return chosen_files(spark, data_dir, n, seed).select("dir", "path", F.col("rank").cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------------------

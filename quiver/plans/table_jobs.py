@@ -30,9 +30,8 @@ def machine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells_to_wide(machine_cells(spark, data_dir), MACHINE_COLUMNS)
 
 
-def key_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machine cells whose integer row key lies in [1000, 5000]."""
-    lo, hi = KEY_RANGE
+def key_range_scan(spark: SparkSession, data_dir: str, lo: int = KEY_RANGE[0], hi: int = KEY_RANGE[1]) -> DataFrame:
+    """Machine cells whose integer row key lies in ``[lo, hi]`` (1000 to 5000)."""
     return C.key_range_scan(machine_cells(spark, data_dir), lo, hi)
 
 
