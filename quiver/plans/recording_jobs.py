@@ -37,6 +37,8 @@ ARCHIVE_ROOTS = ("/data/raw", "E:\\振动采集")
 CHANNEL_DEPTH = 3
 # Largest path list that is broadcast to fetch file content without a shuffle.
 BROADCAST_FILE_ROWS = 200_000
+# Largest manifest that is written into plans as literals to label files in place.
+LITERAL_ENTRIES = 10_000
 
 
 # ---------------------------------------------------------------------------
@@ -79,6 +81,20 @@ def labelled_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.label_files(mat.mat_paths(listing(spark, data_dir)).select("path"), entries(spark, data_dir))
 
 
+def labelled_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``.mat`` file under an enabled entry, with its content and labels.
+
+    A manifest of at most ``LITERAL_ENTRIES`` entries (counted first) labels
+    the files in place, so content is read once and never shuffled, however
+    many files there are; a larger manifest is joined on the path list.
+    """
+    listed = entries(spark, data_dir)
+    if listed.count() <= LITERAL_ENTRIES:
+        rows = [tuple(r) for r in listed.collect()]
+        return M.label_in_place(all_mat_files(spark, data_dir).drop("recording"), rows)
+    return with_content(spark, data_dir, labelled_mat_files(spark, data_dir))
+
+
 def chosen_files(spark: SparkSession, data_dir: str, n: int = DRAW_N, seed: str = DRAW_SEED) -> DataFrame:
     return M.sample_files(labelled_mat_files(spark, data_dir), n, seed)
 
@@ -440,10 +456,7 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     samples themselves are never sorted. Records go to a record folder (the
     file form of a topic).
     """
-    labelled = labelled_mat_files(spark, data_dir).select(
-        "path", recording_name("path").alias("recording"), "dir", "channel", "status", "rate_hz"
-    )
-    files = with_content(spark, data_dir, labelled)
+    files = labelled_content(spark, data_dir).withColumn("recording", recording_name("path"))
     decoded = save_and_read(
         spark, mat.decode_files(files, keep=["recording", "dir", "channel", "status", "rate_hz"]), "publish-decoded"
     )

@@ -126,3 +126,15 @@ def test_files_listed_from_disk_decode_like_the_table(spark, scratch_dir):
     assert listing.count() == 3 and set(listing.columns) == {"path", "modification_time", "length", "content"}
     out = mat.samples_of(mat.decode_files(listing)).collect()
     assert len(out) == 15 and sorted({r.value for r in out})[-1] == 6.0
+
+
+def test_labelling_in_place_agrees_with_the_join(spark, sf001):
+    from quiver.plans import recording_jobs as R
+
+    entries = [tuple(r) for r in R.entries(spark, sf001).collect()]
+    files = spark.read.parquet(os.path.join(sf001, "mat_files.parquet")).select("path")
+    in_place = M.label_in_place(files, entries).select("path", "dir", "channel", "status", "rate_hz")
+    joined = R.label_files(spark, sf001)
+    assert sorted(map(tuple, in_place.collect())) == sorted(map(tuple, joined.collect()))
+    sibling = spark.createDataFrame([("d/inner_0.6/x.mat",), ("d/inner/y.mat",)], "path string")
+    assert [r.path for r in M.label_in_place(sibling, [("d/inner", "c", "inner", 1)]).collect()] == ["d/inner/y.mat"]
