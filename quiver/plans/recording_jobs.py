@@ -77,8 +77,26 @@ def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.enabled_entries(read_table(spark, data_dir, "channel_manifest"))
 
 
+def small_manifest(spark: SparkSession, data_dir: str) -> list[tuple] | None:
+    """The enabled entries as tuples when a count shows at most ``LITERAL_ENTRIES``, else None."""
+    listed = entries(spark, data_dir)
+    if listed.count() > LITERAL_ENTRIES:
+        return None
+    return [tuple(r) for r in listed.collect()]
+
+
+def label(spark: SparkSession, data_dir: str, files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """Label files with their manifest entry: in place for a small manifest, else by a join."""
+    rows = small_manifest(spark, data_dir)
+    if rows is not None:
+        return M.label_in_place(files, rows, keep_unmatched)
+    labelled = M.label_files(files.select("path"), entries(spark, data_dir))
+    how = "left" if keep_unmatched else "inner"
+    return files.join(labelled, "path", how)
+
+
 def labelled_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.label_files(mat.mat_paths(listing(spark, data_dir)).select("path"), entries(spark, data_dir))
+    return label(spark, data_dir, mat.mat_paths(listing(spark, data_dir)).select("path"))
 
 
 def labelled_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +106,8 @@ def labelled_content(spark: SparkSession, data_dir: str) -> DataFrame:
     the files in place, so content is read once and never shuffled, however
     many files there are; a larger manifest is joined on the path list.
     """
-    listed = entries(spark, data_dir)
-    if listed.count() <= LITERAL_ENTRIES:
-        rows = [tuple(r) for r in listed.collect()]
+    rows = small_manifest(spark, data_dir)
+    if rows is not None:
         return M.label_in_place(all_mat_files(spark, data_dir).drop("recording"), rows)
     return with_content(spark, data_dir, labelled_mat_files(spark, data_dir))
 
@@ -118,14 +135,16 @@ def path_metadata(spark: SparkSession, data_dir: str, depth: int = CHANNEL_DEPTH
 
 def label_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file under an enabled manifest directory with its channel, status and rate."""
-    return M.label_files(listing(spark, data_dir).select("path"), entries(spark, data_dir)).select(
+    return label(spark, data_dir, listing(spark, data_dir).select("path")).select(
         "path", "dir", "channel", "status", "rate_hz"
     )
 
 
 def unmatched_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``.mat`` files under no enabled manifest directory."""
-    return M.unmatched_files(listing(spark, data_dir).select("path"), entries(spark, data_dir))
+    """``.mat`` files under no enabled manifest directory, with their parent directory."""
+    mats = mat.mat_paths(listing(spark, data_dir)).select("path")
+    labelled = label(spark, data_dir, mats, keep_unmatched=True)
+    return labelled.where(F.col("dir").isNull()).select("path", parent_dir("path").alias("parent"))
 
 
 def sample_files(spark: SparkSession, data_dir: str, n: int = DRAW_N, seed: str = DRAW_SEED) -> DataFrame:

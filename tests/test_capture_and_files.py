@@ -138,3 +138,13 @@ def test_labelling_in_place_agrees_with_the_join(spark, sf001):
     assert sorted(map(tuple, in_place.collect())) == sorted(map(tuple, joined.collect()))
     sibling = spark.createDataFrame([("d/inner_0.6/x.mat",), ("d/inner/y.mat",)], "path string")
     assert [r.path for r in M.label_in_place(sibling, [("d/inner", "c", "inner", 1)]).collect()] == ["d/inner/y.mat"]
+
+
+def test_join_labelling_used_for_large_manifests_gives_the_same_rows(spark, sf001, monkeypatch):
+    from quiver.plans import recording_jobs as R
+
+    in_place = {name: sorted(map(tuple, getattr(R, name)(spark, sf001).collect()))
+                for name in ("label_files", "unmatched_files", "sample_files")}
+    monkeypatch.setattr(R, "LITERAL_ENTRIES", 0)
+    for name, rows in in_place.items():
+        assert sorted(map(tuple, getattr(R, name)(spark, sf001).collect())) == rows, name
