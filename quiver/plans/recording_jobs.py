@@ -228,7 +228,11 @@ def ingest(
     samples) are appended only after the samples write has committed.
     """
     samples = mat.samples_of(decoded)
-    rows = samples.select(
+    # One row per sample key within the load: where two files give the same
+    # series, each position keeps the file with the greater path.
+    files = samples.select("path", "recording", "channel", "status", "rate_hz").distinct()
+    unique = keep_greater_path(samples, files, ["recording", "channel", "status", "rate_hz"])
+    rows = unique.select(
         "recording", "channel", "status", "rate_hz", "seq", "value",
         F.lit(0).cast("bigint").alias("version"), F.col("path").alias("origin"),
     )
