@@ -148,3 +148,19 @@ def test_join_labelling_used_for_large_manifests_gives_the_same_rows(spark, sf00
     monkeypatch.setattr(R, "LITERAL_ENTRIES", 0)
     for name, rows in in_place.items():
         assert sorted(map(tuple, getattr(R, name)(spark, sf001).collect())) == rows, name
+
+
+def test_both_labelling_ways_agree_on_random_trees(spark):
+    import random
+
+    rnd = random.Random(3)
+    names = ["d", "inner", "inner_0.5", "E:", "x", "m"]
+    dirs = sorted({"/".join(rnd.choice(names) for _ in range(rnd.randint(1, 3))) for _ in range(12)})
+    entries = [(d, f"c{i}", rnd.choice(["normal", "inner", "outer"]), 25600) for i, d in enumerate(dirs)]
+    paths = sorted({rnd.choice(["/", "\\"]).join(rnd.choice(names) for _ in range(rnd.randint(1, 5))) + ".mat"
+                    for _ in range(300)})
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    entry_df = spark.createDataFrame(entries, "dir string, channel string, status string, rate_hz int")
+    joined = sorted(map(tuple, M.label_files(files, entry_df).select("path", "dir", "channel").collect()))
+    in_place = sorted(map(tuple, M.label_in_place(files, entries).select("path", "dir", "channel").collect()))
+    assert joined == in_place and joined
