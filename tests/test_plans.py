@@ -68,3 +68,22 @@ def test_only_decoders_and_replays_run_python(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert not any(node in plan for node in python_nodes), job.__name__
     assert "MapInArrow" in _plan(recording_jobs.matrix_flatten(spark, sf001))
+
+
+def test_single_load_tables_are_read_without_resolving(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quiver.plans import sample_table
+
+    rows = spark.range(100).select(
+        F.lit("r").alias("recording"), F.lit("c").alias("channel"), F.lit("normal").alias("status"),
+        F.lit(1).alias("rate_hz"), F.col("id").alias("seq"), F.col("id").cast("double").alias("value"),
+        F.lit(0).cast("long").alias("version"), F.lit("f").alias("origin"),
+    )
+    table = os.path.join(scratch_dir, "samples")
+    sample_table.write_load(rows, table, "a")
+    one = sample_table.read_current(spark, table)
+    assert "Aggregate" not in _plan(one) and one.count() == 100
+    sample_table.write_load(rows.withColumn("value", F.col("value") + 1).withColumn("version", F.lit(1).cast("long")), table, "b")
+    two = sample_table.read_current(spark, table)
+    assert "Aggregate" in _plan(two) and two.count() == 100 and two.agg(F.min("value")).first()[0] == 1.0
