@@ -7,6 +7,8 @@ with ``row_key`` = the machine id in decimal. ``tally_lines`` holds
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,6 @@ def table_lifecycle(spark: SparkSession, data_dir: str, families: tuple[str, ...
     is reported with the table's row count after it (null once dropped).
     Loading the machine cells makes the work grow with the data.
     """
-    import uuid
-
     name = f"quiver_cells_{uuid.uuid4().hex[:8]}"
     location = new_folder(spark, "cell-table")
     props = ", ".join(f"'family.{f}' = 'true'" for f in families)
