@@ -9,10 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import packing, quality, simhash, substrings, word_bpe
+from quiver.llm import packing, quality, simhash, substrings, url_rules, vector_tree, word_bpe
 from quiver.sources.tables import read_table
 
 
+#: Hosts and paths that the page filter blocks or lets through.
+PAGE_RULES = (
+    url_rules.Rule("block", "net"),
+    url_rules.Rule("allow", "example.net", "/en/"),
+    url_rules.Rule("block", "example.com", "/de/"),
+    url_rules.Rule("allow", "org", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the host and path rules block or allow, and by which rule."""
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind the verdict."""
     return quality.judge_documents(read_table(spark, data_dir, "documents"))
@@ -51,3 +65,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest found of every twentieth vector, among all others."""
+    found = vector_tree.nearest_neighbours(read_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 20 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
