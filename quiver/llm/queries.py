@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import packing, quality, simhash, substrings, url_rules, vector_tree, word_bpe
+from quiver.llm import backoff, packing, quality, simhash, substrings, url_rules, vector_tree, word_bpe
 from quiver.sources.tables import read_table
 
 
@@ -49,6 +49,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like all others, by a stupid-backoff model of them."""
+    return backoff.score_documents(read_table(spark, data_dir, "documents"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by fingerprints of three-word shingles that differ in at most two bits."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
