@@ -208,22 +208,22 @@ def _counted_repeats(pieces: DataFrame, min_bytes: int) -> DataFrame:
     return windows.where("copies = 1").join(repeated, "window").select("id", "start", F.lit(1).cast("long").alias("windows"))
 
 
-def repeated_windows(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def repeated_windows(docs: DataFrame, named: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Ranges ``(id, start, windows)`` of byte positions at which a repeated string of ``min_bytes`` starts.
 
-    ``docs`` has ``id`` (long) and ``text`` (binary) and may have more columns.
+    ``docs`` has ``id`` (long) and ``text`` (binary) and may have more columns; ``named`` are its rows with an id.
     """
     table = stored(_segment_table(docs, min_bytes), "segments")
     content = table.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "start", "windows")).alias("at")
+        F.count("*").alias("copies"), F.max(F.struct("id", "start", "windows")).alias("at")
     )
     whole = table.join(content.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("id", "start", "windows")
     variants = content.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
     chosen = content.join(variants, "anchor").select("anchor", "variants", "copies", "at.*")
     few = F.col("variants") <= SEGMENTS_PER_ANCHOR
     return whole.union(
-        _sorted_repeats(_segment_texts(docs, chosen.where(few), min_bytes), min_bytes)
-    ).union(_counted_repeats(_segment_texts(docs, chosen.where(~few), min_bytes), min_bytes))
+        _sorted_repeats(_segment_texts(named, chosen.where(few), min_bytes), min_bytes)
+    ).union(_counted_repeats(_segment_texts(named, chosen.where(~few), min_bytes), min_bytes))
 
 
 def remove_repeats(
@@ -275,7 +275,10 @@ def remove_repeats(
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"),
         F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row"),
     )
-    ranges = repeated_windows(texts, min_bytes).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+    # the same filter everywhere lets all joins read one shuffle of the texts
+    named = texts.where("id is not null")
+    unnamed = texts.where("id is null").withColumn("ranges", F.lit(None).cast("array<struct<start:long,windows:long>>"))
+    ranges = repeated_windows(texts, named, min_bytes).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
     counts = StructType.fromDDL("n_bytes long, removed array<struct<start:long,length:long>>, kept binary")
     output = StructType([texts.schema["id"], texts.schema["row"], *counts])
-    return texts.join(ranges, "id", "left").mapInArrow(cut, output)
+    return named.join(ranges, "id", "left").unionByName(unnamed).mapInArrow(cut, output)
