@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import backoff, packing, quality, simhash, substrings, url_rules, vector_tree, word_bpe
+from quiver.llm import backoff, packing, passages, quality, simhash, substrings, url_rules, vector_tree, word_bpe
 from quiver.sources.tables import read_table
 
 
@@ -32,6 +32,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share nearly word for word."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), word_bpe.read_vocabulary())
