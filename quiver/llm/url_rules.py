@@ -94,7 +94,7 @@ def _matched(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule]) -> Dat
             names, verdicts = [], []
             for host, path, name, verdict in zip(*(batch[c].to_pylist() for c in ("host", "path", "rule", "verdict")), strict=True):
                 rule = longest_match(trie.value, host, path)
-                better = rule is not None and (name is None or len(rule[0]) > len(name))
+                better = rule is not None and (name is None or (len(rule[0]), rule[1] == "block") > (len(name), verdict == "block"))
                 names.append(rule[0] if better else name)
                 verdicts.append(rule[1] if better else verdict)
             columns = [batch["id"], batch["host"], batch["path"], pa.array(names, pa.string()), pa.array(verdicts, pa.string())]
