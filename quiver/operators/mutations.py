@@ -16,23 +16,23 @@ is above the greatest marker version covering its cell, whenever either was
 written. Those surviving puts are also the greatest versions in the cell, so
 a ``delete_cell`` removes one of them if any is present, and puts below the
 marker never change which. Only cells that carry a ``delete_cell`` need the
-write order; they are replayed one cell at a time with ``applyInPandas``,
-and a cell with more than ``REPLAY_ROWS`` surviving puts is first cut down to
-the few writes that can still decide its result (see :func:`_candidates`).
-All other cells resolve with a grouped ``max_by``.
+write order; their writes are sorted by cell and replayed in one pass per
+partition. All other cells resolve with a grouped ``max_by``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import heapq
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions.text import CELL_KEY
 from quiver.operators.cells import current_cells
-from quiver.operators.ranking import number_within, sum_before_within
 
-_CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
+_CELL_SCHEMA = pa.schema([*((c, pa.string()) for c in (*CELL_KEY, "value")), ("version", pa.int64())])
 
 
 def marker_floor(mutations: DataFrame, cells: DataFrame) -> DataFrame:
@@ -57,79 +57,42 @@ def marker_floor(mutations: DataFrame, cells: DataFrame) -> DataFrame:
     return out.withColumn("floor", F.greatest("_m_col", "_m_fam", "_m_row")).drop("_m_col", "_m_fam", "_m_row")
 
 
-def _replay_cell(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one cell's surviving puts and delete_cell events in write order."""
-    pdf = pdf.sort_values("mutation_id", kind="stable")
-    present: dict[int, str] = {}
-    for kind, version, value in zip(pdf["kind"], pdf["version"], pdf["value"]):
-        if kind == "put":
-            present[int(version)] = value
-        elif present:
-            del present[max(present)]
-    if not present:
-        return pd.DataFrame(columns=["row_key", "family", "qualifier", "value", "version"])
-    top = max(present)
-    first = pdf.iloc[0]
-    return pd.DataFrame(
-        {
-            "row_key": [first["row_key"]],
-            "family": [first["family"]],
-            "qualifier": [first["qualifier"]],
-            "value": [present[top]],
-            "version": [top],
-        }
-    )
-
-
-# Cells with delete_cell events and at most this many surviving puts are
-# replayed as they are; busier cells are first cut down to their candidates.
-REPLAY_ROWS = 100_000
-
-# Cells with up to this many delete_cell events keep their candidate versions
-# with a constant top-k that Spark applies per map task before the shuffle;
-# cells with more take the same, exact, rule without that per-task limit.
-TOP_K = 64
-
-
-def _candidates(puts: DataFrame, pops: DataFrame) -> DataFrame:
-    """The puts of cells with delete_cell events that can still decide the result.
-
-    With ``k`` delete_cell events in a cell, split its writes into the
-    ``k + 1`` intervals between them. Within interval ``j`` only the last put
-    of each version matters, and only the ``k - j + 1`` greatest versions:
-    at most ``k - j`` of them can be removed afterwards, so the result is at
-    least the smallest of them, and a smaller version can only absorb a
-    delete while nothing at or above that bound is present. This keeps at
-    most ``(k + 1)(k + 2) / 2`` puts per cell, however many were written.
-    """
-    events = puts.select(*CELL_KEY, "mutation_id", "version", "value", F.lit(0).alias("is_pop")).unionByName(
-        pops.select(*CELL_KEY, "mutation_id", "version", "value", F.lit(1).alias("is_pop"))
-    )
-    # The number of delete_cell events before each write, per cell, without
-    # gathering a cell in one task.
-    placed = sum_before_within(events, CELL_KEY, ["mutation_id"], "is_pop", name="interval")
-    latest = (
-        placed.where(F.col("is_pop") == 0)
-        .groupBy(*CELL_KEY, "interval", "version")
-        .agg(F.max_by(F.struct("mutation_id", "value"), F.col("mutation_id")).alias("w"))
-        .select(*CELL_KEY, "interval", "version", "w.mutation_id", "w.value")
-    )
-    counts = pops.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("k"))
-    ranked = latest.join(counts, CELL_KEY)
-    by_version = Window.partitionBy(*CELL_KEY, "interval").orderBy(F.col("version").desc())
-    needed = F.col("k") - F.col("interval") + 1
-    few = (
-        ranked.where(F.col("k") < TOP_K)
-        .withColumn("_r", F.row_number().over(by_version).cast("long"))
-        .where(F.col("_r") <= TOP_K)
-        .where(F.col("_r") <= needed)
-    )
-    # Busier cells rank their versions with a range-partitioned numbering, so
-    # an interval holding millions of versions is not sorted by one task.
-    many = number_within(
-        ranked.where(F.col("k") >= TOP_K), [*CELL_KEY, "interval"], [F.col("version").desc()], name="_r0"
-    ).withColumn("_r", F.col("_r0") + 1).drop("_r0").where(F.col("_r") <= needed)
-    return few.unionByName(many).select(*CELL_KEY, "mutation_id", "version", "value", F.lit("put").alias("kind"))
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay puts and delete_cell events of many cells, sorted by cell and write order."""
+    cell, present, versions = None, {}, []
+    done: list[tuple] = []
+
+    def newest() -> int | None:
+        """The greatest version present; deleted ones leave the heap when they come up."""
+        while versions and -versions[0] not in present:
+            heapq.heappop(versions)
+        return -versions[0] if versions else None
+
+    def finish() -> None:
+        top = newest()
+        if top is not None:
+            done.append((*cell, present[top], top))
+
+    def output() -> pa.RecordBatch:
+        columns = list(zip(*done, strict=True)) or [()] * len(_CELL_SCHEMA)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CELL_SCHEMA.types, strict=True)], schema=_CELL_SCHEMA)
+
+    for batch in batches:
+        rows = zip(*(batch[c].to_pylist() for c in (*CELL_KEY, "kind", "version", "value")), strict=True)
+        for *key, kind, version, value in rows:
+            if key != cell:
+                finish()
+                cell, present, versions = key, {}, []
+            if kind == "put":
+                if version not in present:
+                    heapq.heappush(versions, -version)
+                present[version] = value
+            elif (top := newest()) is not None:
+                del present[top]
+        yield output()
+        done.clear()
+    finish()
+    yield output()
 
 
 def apply_mutations(mutations: DataFrame) -> DataFrame:
@@ -149,15 +112,6 @@ def apply_mutations(mutations: DataFrame) -> DataFrame:
         *CELL_KEY, "mutation_id", "version", "value", "kind"
     )
     pop_events = pops.select(*CELL_KEY, "mutation_id", "version", "value", "kind")
-    busy = contested.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > REPLAY_ROWS)
-    if busy.limit(1).count() == 0:
-        events = contested.unionByName(pop_events)
-    else:
-        busy = busy.select(*CELL_KEY)
-        events = (
-            contested.join(busy, CELL_KEY, "left_anti")
-            .unionByName(_candidates(contested.join(busy, CELL_KEY, "left_semi"), pops.join(busy, CELL_KEY, "left_semi")))
-            .unionByName(pop_events)
-        )
-    resolved_popped = events.groupBy(*CELL_KEY).applyInPandas(_replay_cell, _CELL_SCHEMA)
+    events = contested.unionByName(pop_events).repartition(*CELL_KEY).sortWithinPartitions(*CELL_KEY, "mutation_id")
+    resolved_popped = events.mapInArrow(_replay, "row_key string, family string, qualifier string, value string, version bigint")
     return resolved_plain.unionByName(resolved_popped)

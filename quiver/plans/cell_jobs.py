@@ -83,7 +83,9 @@ def multi_get(
     spark: SparkSession, data_dir: str, prefix: str = MULTI_GET[0], first: int = MULTI_GET[1], count: int = MULTI_GET[2]
 ) -> DataFrame:
     """Cells of the keys ``prefix + (first + i)`` for ``i < count``, in request order."""
-    return C.multi_get(current(spark, data_dir), C.request_keys(spark, prefix, first, count))
+    keys = C.request_keys(spark, prefix, first, count)
+    asked = C.puts(_log(spark, data_dir)).join(keys.select("row_key"), "row_key", "left_semi")
+    return C.multi_get(C.current_cells(asked), keys)
 
 
 def column_value_filter(

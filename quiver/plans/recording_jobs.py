@@ -35,10 +35,6 @@ DRAW_SEED = "42"
 ARCHIVE_ROOTS = ("/data/raw", "E:\\振动采集")
 # Directory depth of the channel in a raw path (1 = the file's directory).
 CHANNEL_DEPTH = 3
-# Largest path list that is broadcast to fetch file content without a shuffle.
-BROADCAST_FILE_ROWS = 200_000
-# Largest manifest that is written into plans as literals to label files in place.
-LITERAL_ENTRIES = 10_000
 
 
 # ---------------------------------------------------------------------------
@@ -50,17 +46,15 @@ def listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mat_files").select("path", "length", "modification_time")
 
 
-def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame, bound: int | None = None) -> DataFrame:
-    """Attach file content to a path list without shuffling the content.
+def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+    """Attach file content to a path list.
 
-    The path list is broadcast when it has at most ``BROADCAST_FILE_ROWS``
-    rows: ``bound`` is a known upper limit on its size (such as files drawn
-    per entry x entries); without one the list is counted. A longer list
-    falls back to a shuffle join.
+    The list is stored first, so that Spark knows its size: up to
+    ``spark.sql.autoBroadcastJoinThreshold`` it goes to the content, which
+    then stays where it is.
     """
     content = read_table(spark, data_dir, "mat_files").select("path", "content")
-    size = bound if bound is not None else chosen.count()
-    return content.join(F.broadcast(chosen) if size <= BROADCAST_FILE_ROWS else chosen, "path")
+    return content.join(save_and_read(spark, chosen, "chosen-files"), "path")
 
 
 def all_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,22 +71,9 @@ def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.enabled_entries(read_table(spark, data_dir, "channel_manifest"))
 
 
-def small_manifest(spark: SparkSession, data_dir: str) -> list[tuple] | None:
-    """The enabled entries as tuples when a count shows at most ``LITERAL_ENTRIES``, else None."""
-    listed = entries(spark, data_dir)
-    if listed.count() > LITERAL_ENTRIES:
-        return None
-    return [tuple(r) for r in listed.collect()]
-
-
-def label(spark: SparkSession, data_dir: str, files: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Label files with their manifest entry: in place for a small manifest, else by a join."""
-    rows = small_manifest(spark, data_dir)
-    if rows is not None:
-        return M.label_in_place(files, rows, keep_unmatched)
-    labelled = M.label_files(files.select("path"), entries(spark, data_dir))
-    how = "left" if keep_unmatched else "inner"
-    return files.join(labelled, "path", how)
+def label(spark: SparkSession, data_dir: str, paths: DataFrame) -> DataFrame:
+    """Files under an enabled entry with that entry's labels."""
+    return M.label_files(paths, entries(spark, data_dir))
 
 
 def labelled_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +81,7 @@ def labelled_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``.mat`` file under an enabled entry, with its content and labels.
-
-    A manifest of at most ``LITERAL_ENTRIES`` entries (counted first) labels
-    the files in place, so content is read once and never shuffled, however
-    many files there are; a larger manifest is joined on the path list.
-    """
-    rows = small_manifest(spark, data_dir)
-    if rows is not None:
-        return M.label_in_place(all_mat_files(spark, data_dir).drop("recording"), rows)
+    """Every ``.mat`` file under an enabled entry, with its content and labels."""
     return with_content(spark, data_dir, labelled_mat_files(spark, data_dir))
 
 
@@ -129,7 +102,9 @@ def path_metadata(spark: SparkSession, data_dir: str, depth: int = CHANNEL_DEPTH
     """Recording name and the directory ``depth`` levels above each file (null if not that deep)."""
     parts = F.split(F.col("path"), r"[/\\]", -1)
     idx = F.size(parts) - F.lit(depth)
-    channel = F.when(idx >= 1, F.element_at(parts, idx))
+    # a leading separator has an empty part before it, which is no directory
+    first = F.when(F.get(parts, 0) == "", 2).otherwise(1)
+    channel = F.when(idx >= first, F.element_at(parts, idx))
     return listing(spark, data_dir).select("path", recording_name("path").alias("recording"), channel.alias("channel"))
 
 
@@ -143,8 +118,7 @@ def label_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``.mat`` files under no enabled manifest directory, with their parent directory."""
     mats = mat.mat_paths(listing(spark, data_dir)).select("path")
-    labelled = label(spark, data_dir, mats, keep_unmatched=True)
-    return labelled.where(F.col("dir").isNull()).select("path", parent_dir("path").alias("parent"))
+    return mats.join(label(spark, data_dir, mats), "path", "left_anti").select("path", parent_dir("path").alias("parent"))
 
 
 def sample_files(spark: SparkSession, data_dir: str, n: int = DRAW_N, seed: str = DRAW_SEED) -> DataFrame:
@@ -185,10 +159,12 @@ def matrix_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_greater_path(samples: DataFrame, files: DataFrame, series: list[str]) -> DataFrame:
     """Where several files give the same series, each position keeps the greater path.
 
-    Clashes are found on the (small) file table first; only samples of
+    Clashes are found on the (small) file table first and stored, so that
+    Spark knows their size and can send them to the samples; only samples of
     clashing series are aggregated, the rest pass through without a shuffle.
     """
     clashing = files.groupBy(*series).agg(F.count_distinct("path").alias("_n")).where(F.col("_n") > 1).select(*series)
+    clashing = save_and_read(samples.sparkSession, clashing, "clashing-series")
     plain = samples.join(clashing, series, "left_anti")
     clashed = samples.join(clashing, series, "left_semi")
     others = [c for c in samples.columns if c not in (*series, "seq", "path")]
@@ -207,8 +183,7 @@ def decode_chosen(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     chosen = chosen_files(spark, data_dir).select(
         "path", recording_name("path").alias("recording"), "channel", "status", "rate_hz"
     )
-    bound = DRAW_N * entries(spark, data_dir).count()
-    files = with_content(spark, data_dir, chosen, bound)
+    files = with_content(spark, data_dir, chosen)
     decoded = mat.decode_files(files, keep=["recording", "channel", "status", "rate_hz"])
     return save_and_read(spark, decoded, name)
 
@@ -231,7 +206,7 @@ def ingest(
     # One row per sample key within the load: where two files give the same
     # series, each position keeps the file with the greater path.
     files = samples.select("path", "recording", "channel", "status", "rate_hz").distinct()
-    unique = keep_greater_path(samples, files, ["recording", "channel", "status", "rate_hz"])
+    unique = keep_greater_path(samples, files, ["recording", "channel", "status"])
     rows = unique.select(
         "recording", "channel", "status", "rate_hz", "seq", "value",
         F.lit(0).cast("bigint").alias("version"), F.col("path").alias("origin"),
@@ -277,8 +252,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = labelled_mat_files(spark, data_dir)
     found = labelled.groupBy("dir", "channel", "status").agg(F.count(F.lit(1)).alias("n_files"))
     chosen = M.sample_files(labelled, DRAW_N, DRAW_SEED).select("path", "dir", "channel", "status")
-    bound = DRAW_N * entries(spark, data_dir).count()
-    summary = mat.summarize_files(with_content(spark, data_dir, chosen, bound), keep=["dir", "channel", "status"])
+    summary = mat.summarize_files(with_content(spark, data_dir, chosen), keep=["dir", "channel", "status"])
     decoded = summary.groupBy("dir", "channel", "status").agg(
         F.count(F.lit(1)).alias("n_chosen"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("n_decoded"),
@@ -409,7 +383,7 @@ def first_decodable(spark: SparkSession, data_dir: str, probe: int = 16) -> str
         if not batch:
             return None
         chosen = spark.createDataFrame([(p,) for p in batch], "path string")
-        summary = mat.summarize_files(with_content(spark, data_dir, chosen, probe))
+        summary = mat.summarize_files(with_content(spark, data_dir, chosen))
         ok = summary.where(F.col("reason").isNull()).agg(F.min("path")).first()[0]
         if ok is not None:
             return ok
@@ -508,7 +482,7 @@ FILE_CATALOG_SQL = "SELECT path, length FROM mat_files WHERE suffix(path, '.mat'
 
 PATH_METADATA_SQL = r"""
 SELECT path, regexp_replace(parts[len(parts)], '\.mat$', '') AS recording,
-       CASE WHEN len(parts) - 3 >= 1 THEN parts[len(parts) - 3] END AS channel
+       CASE WHEN len(parts) - 3 >= CASE WHEN parts[1] = '' THEN 2 ELSE 1 END THEN parts[len(parts) - 3] END AS channel
 FROM (SELECT path, regexp_split_to_array(path, '[/\\]') AS parts FROM mat_files) t
 """
 

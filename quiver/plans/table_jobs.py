@@ -34,7 +34,8 @@ def machine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_range_scan(spark: SparkSession, data_dir: str, lo: int = KEY_RANGE[0], hi: int = KEY_RANGE[1]) -> DataFrame:
     """Machine cells whose integer row key lies in ``[lo, hi]`` (1000 to 5000)."""
-    return C.key_range_scan(machine_cells(spark, data_dir), lo, hi)
+    machines = read_table(spark, data_dir, "machines").where(F.col("machine_id").between(lo, hi))
+    return wide_to_cells(machines, key="machine_id", family="info")
 
 
 def delimited_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quiver.operators import feeds
+from quiver.streaming.identity import batch_name
 
 NUMBERED_SCHEMA = "feed string, offset bigint, line string, received timestamp, seq bigint"
 STATE_SCHEMA = "next_seq bigint, last_offset bigint"
@@ -32,8 +34,11 @@ STATE_SCHEMA = "next_seq bigint, last_offset bigint"
 def _number_feed(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     next_seq, last_offset = state.get if state.exists else (0, -1)
     pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf[pdf["offset"] > last_offset].drop_duplicates("offset").sort_values("offset", kind="stable")
+    pdf = pdf.drop_duplicates("offset").sort_values("offset", kind="stable")
+    late, pdf = pdf[pdf["offset"] <= last_offset], pdf[pdf["offset"] > last_offset]
     n = len(pdf)
+    if len(late):
+        yield late.assign(seq=pd.array([pd.NA] * len(late), "Int64"))[["feed", "offset", "line", "received", "seq"]]
     if n:
         pdf = pdf.assign(seq=np.arange(next_seq, next_seq + n, dtype=np.int64))
         state.update((int(next_seq + n), int(pdf["offset"].iloc[-1])))
@@ -48,15 +53,26 @@ def number_stream(lines: DataFrame) -> DataFrame:
 
 
 def load_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, labels: DataFrame, out: str) -> None:
-    """Store one batch of numbered lines and derive its labelled lines, records, cells and rejects."""
-    numbered_path = f"{out}/numbered/batch={batch_id}"
-    batch.write.mode("overwrite").parquet(numbered_path)
-    numbered = spark.read.schema(NUMBERED_SCHEMA).parquet(numbered_path)
+    """Store one batch of numbered lines and derive its labelled lines, records, cells and rejects.
+
+    Lines without a number arrived after a later offset of their feed. Those
+    that were numbered before are repeats and are skipped; the rest are rejected as ``late``.
+    """
+    name = batch_name(spark, batch_id)
+    arrived_path = f"{out}/arrived/batch={name}"
+    batch.write.mode("overwrite").parquet(arrived_path)
+    arrived = spark.read.schema(NUMBERED_SCHEMA).parquet(arrived_path)
+    numbered, late = arrived.where("seq is not null"), arrived.where("seq is null")
+    rejects = feeds.line_rejects(numbered).withColumn("reason", F.lit("unreadable"))
+    if not late.isEmpty():
+        known = spark.read.schema(NUMBERED_SCHEMA).parquet(f"{out}/arrived").where("seq is not null")
+        lost = late.join(known, ["feed", "offset"], "left_anti").select(*rejects.columns[:-1])
+        rejects = rejects.unionByName(lost.withColumn("reason", F.lit("late")))
     labelled = feeds.label_lines(numbered, labels)
-    labelled.write.mode("overwrite").parquet(f"{out}/labelled/batch={batch_id}")
-    feeds.lines_to_records(labelled).write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
-    feeds.lines_to_cells(labelled).write.mode("overwrite").parquet(f"{out}/cells/batch={batch_id}")
-    feeds.line_rejects(numbered).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+    labelled.write.mode("overwrite").parquet(f"{out}/labelled/batch={name}")
+    feeds.lines_to_records(labelled).write.mode("overwrite").parquet(f"{out}/records/batch={name}")
+    feeds.lines_to_cells(labelled).write.mode("overwrite").parquet(f"{out}/cells/batch={name}")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch={name}")
 
 
 def run_feeds(
@@ -84,7 +100,7 @@ def run_feeds(
 
 def read_output(spark: SparkSession, out: str, kind: str, schema: str) -> DataFrame:
     """All batches of one output kind (``labelled``, ``records``, ``cells``, ``rejects``)."""
-    return spark.read.schema(schema + ", batch bigint").parquet(f"{out}/{kind}").drop("batch")
+    return spark.read.schema(schema + ", batch string").parquet(f"{out}/{kind}").drop("batch")
 
 
 LABELLED_SCHEMA = (
@@ -93,7 +109,7 @@ LABELLED_SCHEMA = (
 )
 RECORDS_SCHEMA = "feed string, offset bigint, key string, value string"
 CELLS_SCHEMA = "row_key string, family string, qualifier string, value string, received timestamp, feed string"
-REJECTS_SCHEMA = "feed string, offset bigint, seq bigint, line string"
+REJECTS_SCHEMA = "feed string, offset bigint, seq bigint, line string, reason string"
 
 
 def current_feed_cells(spark: SparkSession, out: str) -> DataFrame:

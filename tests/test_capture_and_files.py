@@ -128,39 +128,21 @@ def test_files_listed_from_disk_decode_like_the_table(spark, scratch_dir):
     assert len(out) == 15 and sorted({r.value for r in out})[-1] == 6.0
 
 
-def test_labelling_in_place_agrees_with_the_join(spark, sf001):
-    from quiver.plans import recording_jobs as R
-
-    entries = [tuple(r) for r in R.entries(spark, sf001).collect()]
-    files = spark.read.parquet(os.path.join(sf001, "mat_files.parquet")).select("path")
-    in_place = M.label_in_place(files, entries).select("path", "dir", "channel", "status", "rate_hz")
-    joined = R.label_files(spark, sf001)
-    assert sorted(map(tuple, in_place.collect())) == sorted(map(tuple, joined.collect()))
-    sibling = spark.createDataFrame([("d/inner_0.6/x.mat",), ("d/inner/y.mat",)], "path string")
-    assert [r.path for r in M.label_in_place(sibling, [("d/inner", "c", "inner", 1)]).collect()] == ["d/inner/y.mat"]
-
-
-def test_join_labelling_used_for_large_manifests_gives_the_same_rows(spark, sf001, monkeypatch):
-    from quiver.plans import recording_jobs as R
-
-    in_place = {name: sorted(map(tuple, getattr(R, name)(spark, sf001).collect()))
-                for name in ("label_files", "unmatched_files", "sample_files")}
-    monkeypatch.setattr(R, "LITERAL_ENTRIES", 0)
-    for name, rows in in_place.items():
-        assert sorted(map(tuple, getattr(R, name)(spark, sf001).collect())) == rows, name
-
-
-def test_both_labelling_ways_agree_on_random_trees(spark):
+def test_labels_on_random_trees_follow_the_longest_directory(spark):
     import random
 
     rnd = random.Random(3)
     names = ["d", "inner", "inner_0.5", "E:", "x", "m"]
     dirs = sorted({"/".join(rnd.choice(names) for _ in range(rnd.randint(1, 3))) for _ in range(12)})
     entries = [(d, f"c{i}", rnd.choice(["normal", "inner", "outer"]), 25600) for i, d in enumerate(dirs)]
+    entries += [(d, "c", "normal", 12800) for d in dirs[:4]]  # listed twice, with other labels
     paths = sorted({rnd.choice(["/", "\\"]).join(rnd.choice(names) for _ in range(rnd.randint(1, 5))) + ".mat"
                     for _ in range(300)})
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     entry_df = spark.createDataFrame(entries, "dir string, channel string, status string, rate_hz int")
-    joined = sorted(map(tuple, M.label_files(files, entry_df).select("path", "dir", "channel").collect()))
-    in_place = sorted(map(tuple, M.label_in_place(files, entries).select("path", "dir", "channel").collect()))
-    assert joined == in_place and joined
+    expected = []
+    for p in paths:
+        over = [e for e in entries if p.startswith((e[0] + "/", e[0] + "\\"))]
+        if over:
+            expected.append((p, *max(over, key=lambda e: (len(e[0]), e))))
+    assert sorted(map(tuple, M.label_files(files, entry_df).collect())) == sorted(expected) and expected

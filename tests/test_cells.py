@@ -176,17 +176,9 @@ def test_replay_handles_delete_cell_order_and_masking(spark):
     assert_same(apply_mutations(log), rows_of(apply_mutations(log)))
 
 
-@pytest.mark.parametrize("top_k", [2, 64])
-def test_replay_of_busy_cells_matches_a_sequential_replay(spark, monkeypatch, top_k):
+def test_replay_of_busy_cells_matches_a_sequential_replay(spark):
     import random
 
-    from quiver.operators import mutations
-
-    monkeypatch.setattr(mutations, "TOP_K", top_k)
-    monkeypatch.setattr(mutations, "REPLAY_ROWS", 10)
-    from quiver.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_ROWS", 0)
     rnd = random.Random(7)
     rows = []
     kinds = ["put"] * 12 + ["delete_cell"] * 4 + ["delete_columns", "delete_family", "delete_row"]
