@@ -214,11 +214,18 @@ def repeated_windows(docs: DataFrame, named: DataFrame, min_bytes: int = MIN_BYT
     ``docs`` has ``id`` (long) and ``text`` (binary) and may have more columns; ``named`` are its rows with an id.
     """
     table = stored(_segment_table(docs, min_bytes), "segments")
-    content = table.groupBy("anchor", "content").agg(
+    anchors = table.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
+    )
+    # most anchors occur once; what follows works on the rest
+    shared = stored(table.join(anchors.where("n > 1").select("anchor", "mixed"), "anchor"), "shared-segments")
+    alike, mixed = shared.where("not mixed"), shared.where("mixed")
+    content = mixed.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.max(F.struct("id", "start", "windows")).alias("at")
     )
-    whole = table.join(content.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("id", "start", "windows")
-    variants = content.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    copied = mixed.join(content.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    whole = alike.select("id", "start", "windows").union(copied.select("id", "start", "windows"))
+    variants = content.groupBy("anchor").agg(F.count("*").alias("variants"))
     chosen = content.join(variants, "anchor").select("anchor", "variants", "copies", "at.*")
     few = F.col("variants") <= SEGMENTS_PER_ANCHOR
     return whole.union(
