@@ -1,37 +1 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
-
-from quiver.functions.text import (
-    CELL_KEY,
-    DECIMAL_PATTERN,
-    SPECIAL_READINGS,
-    STATUSES,
-    ancestor_dirs,
-    base_name,
-    ends_with_mat,
-    is_digits,
-    is_reading,
-    pad_seq,
-    parent_dir,
-    parse_reading,
-    reading_text,
-    recording_name,
-    strip_mat_suffix,
-)
-
-__all__ = [
-    "CELL_KEY",
-    "DECIMAL_PATTERN",
-    "SPECIAL_READINGS",
-    "STATUSES",
-    "ancestor_dirs",
-    "base_name",
-    "ends_with_mat",
-    "is_digits",
-    "is_reading",
-    "pad_seq",
-    "parent_dir",
-    "parse_reading",
-    "reading_text",
-    "recording_name",
-    "strip_mat_suffix",
-]

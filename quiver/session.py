@@ -1,8 +1,8 @@
 """Where jobs keep their outputs and lineage cuts.
 
 Jobs write into the shared folder that the cluster names in
-``spark.checkpoint.dir``. When a session has none (a laptop or a test), a
-folder under the session's warehouse directory is used and registered as the
+``spark.checkpoint.dir``. When a session has none, a cluster run stops with
+an error; on a single machine (a laptop or a test) a folder under the session's warehouse directory is used and registered as the
 checkpoint directory, so ``DataFrame.checkpoint()`` works the same way.
 Every run takes a fresh sub-folder, so outputs of earlier runs are never
 overwritten or removed.
@@ -21,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/quiver-work"
