@@ -6,6 +6,9 @@ priority queue holds the open nodes by their closeness to the query, and the
 leaves come out in the order in which they are worth a visit. How many leaves
 a query visits is calibrated: for a sample of the queries the true neighbours
 are found among all vectors, and visits widen until the wanted recall is reached.
+
+The sample also gives each query its first results. The worst of them is a
+bound: a leaf reports only what is at least as near.
 """
 
 from __future__ import annotations
@@ -153,7 +156,7 @@ def leaves_to_visit(tree: Tree, queries: pa.Table, truth: pd.DataFrame, recall:
 
 
 def _search(filed: DataFrame, routed: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best of each query over the leaves it visits.
+    """The ``k`` best of each query in each leaf that it visits, as far as they reach its ``bound``.
 
     A leaf's vectors and its visiting queries are cut into blocks, and each
     pair of blocks is one group, so no leaf has to fit in one task.
@@ -165,25 +168,27 @@ def _search(filed: DataFrame, routed: DataFrame, k: int) -> DataFrame:
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64("id"), F.col(own))
         return df.join(sizes, "leaf").select(
-            "id", "vector", "leaf", part.alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+            *df.columns, part.alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
         )
 
     def best(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        """The nearest rows of each query that reach its bound."""
         if not queries.num_rows or not rows.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        found = _best(
-            _matrix(queries["vector"]), queries["id"].to_numpy(), _matrix(rows["vector"]), rows["id"].to_numpy(), k
-        )
-        return pa.table(dict(zip(("query_id", "id", "score"), found, strict=True)))
+        ids = queries["id"].to_numpy()
+        found = _best(_matrix(queries["vector"]), ids, _matrix(rows["vector"]), rows["id"].to_numpy(), k)
+        by_id = np.argsort(ids)
+        bound = queries["bound"].to_numpy()[by_id][np.searchsorted(ids, found[0], sorter=by_id)]
+        near = found[2] >= bound
+        return pa.table({name: column[near] for name, column in zip(("query_id", "id", "score"), found, strict=True)})
 
     keys = ("leaf", "rows", "queries")
-    found = (
+    return (
         dealt(routed, "queries", "rows")
         .groupBy(*keys)
         .cogroup(dealt(filed, "rows", "queries").groupBy(*keys))
         .applyInArrow(best, "query_id long, id long, score double")
     )
-    return _top(found, k)
 
 
 def nearest_neighbours(
@@ -220,6 +225,18 @@ def nearest_neighbours(
     visits = leaves_to_visit(tree, tested, _true_neighbours(filed, tested, k), recall)
     sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # a row per leaf
 
+    fitted = table.sparkSession.sparkContext.broadcast((_matrix(sample["vector"]), sample["id"].to_numpy()))  # FIT_VECTORS at most
+
+    def first_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = _best(_matrix(batch["vector"]), batch["id"].to_numpy(), *fitted.value, k)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "id", "score"])
+
+    first = stored(queries.mapInArrow(first_results, "query_id long, id long, score double"), "first-neighbours")
+    worst = F.when(F.count("*") == k, F.min("score")).otherwise(float("-inf"))
+    bounds = first.groupBy(F.col("query_id").alias("id")).agg(worst.alias("bound"))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, chosen = [], []
@@ -234,5 +251,10 @@ def nearest_neighbours(
             routed = batch.select(["id", "vector"]).take(pa.array(rows, pa.int64()))
             yield routed.append_column("leaf", pa.array(chosen, pa.int32()))
 
-    routed = stored(queries.mapInArrow(route, queries.schema), "routed-queries")
-    return _search(filed, routed, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    routed = stored(
+        queries.mapInArrow(route, queries.schema)
+        .join(bounds, "id", "left")
+        .withColumn("bound", F.coalesce("bound", F.lit(float("-inf")))),
+        "routed-queries",
+    )
+    return _top(_search(filed, routed, k).union(first).distinct(), k).select("query_id", "rank", F.col("id").alias(id_col), "score")
