@@ -173,3 +173,19 @@ def test_appending_twice_duplicates_rows(spark, sf001, fmt):
     mine = [v for p, _, v in samples if p == path]
     assert got.count() == 2 * len(mine)
     assert got.select("seq").distinct().count() == len(mine)
+
+
+def test_a_series_loaded_at_two_rates_keeps_the_greater_path(spark, scratch_dir):
+    import datetime as dt
+
+    from quiver.plans import sample_table
+
+    # made-up recordings: one series, listed under two directories with different rates
+    files = [(f"{d}/r.mat", bytearray(write_level5([("x", np.arange(n) + base)])), "r", "M1_x", "inner", rate)
+             for d, n, base, rate in (("a", 4.0, 0.0, 25600), ("b", 3.0, 10.0, 51200))]
+    table = spark.createDataFrame(files, "path string, content binary, recording string, channel string, status string, rate_hz int")
+    decoded = mat.decode_files(table, keep=["recording", "channel", "status", "rate_hz"])
+    store, ledger, rejects = (os.path.join(scratch_dir, n) for n in ("samples", "ledger", "rejects"))
+    recording_jobs.ingest(spark, decoded, store, ledger, rejects, "run", dt.datetime(2026, 3, 1))
+    found = sample_table.read_current(spark, store).select("seq", "rate_hz", "value").collect()
+    assert sorted(map(tuple, found)) == [(0, 51200, 10.0), (1, 51200, 11.0), (2, 51200, 12.0), (3, 25600, 3.0)]
