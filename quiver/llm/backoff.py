@@ -79,7 +79,8 @@ def count_corpus(texts: DataFrame) -> Counts:
             for text in batch["text"]:
                 place, found = _look_up(frequent, _pair_hashes(_word_hashes(text.as_py())))
                 np.add.at(total, place[found], 1)
-        yield pa.RecordBatch.from_arrays([pa.array(frequent), pa.array(total)], ["key", "n"])
+        met = total > 0
+        yield pa.RecordBatch.from_arrays([pa.array(frequent[met]), pa.array(total[met])], ["key", "n"])
 
     proposed = stored(
         texts.select("text").mapInArrow(propose, "is_pair boolean, key long, n long").groupBy("is_pair", "key").agg(F.sum("n").alias("n")),
