@@ -7,10 +7,10 @@ only a matter of how the stream is opened:
   Kafka source, capping intake per trigger with ``maxOffsetsPerTrigger``
   (records per second per partition x partitions x trigger seconds).
 * :class:`FileTopic` reads a folder of Parquet record files with the file
-  source. :func:`publish_to_files` lays a record table out as such a folder
-  in (partition, offset) order, each file holding at most one trigger's
-  share of one partition's records, so ``maxFilesPerTrigger`` = number of
-  partitions caps intake the same way.
+  source. :func:`publish_to_files` lays a record table out as such a folder,
+  one file per trigger, each holding at most one trigger's share of every
+  partition. Read one file at a time, no partition exceeds its cap, however
+  unevenly records are spread.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from quiver.operators.ranking import number_within
+
 RECORD_SCHEMA = StructType(
     [
         StructField("key", StringType()),
@@ -62,7 +64,7 @@ class FileTopic:
         reader = spark.readStream.schema(self.schema)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).select(*self.schema.fieldNames())
 
 
 @dataclass
@@ -93,27 +95,24 @@ class KafkaTopic:
         )
 
 
+def write_in_shares(rows: DataFrame, path: str, group: str, order: str, share: int) -> None:
+    """Write ``rows`` as one file per ``slot``, slot k holding the k-th ``share`` rows of every ``group``.
+
+    Slots count rows, not ``order`` values, so gaps and large first offsets leave no empty slot.
+    """
+    slots = number_within(rows, [group], [order], "_place").withColumn("slot", F.floor(F.col("_place") / share)).drop("_place")
+    slots.repartition("slot").sortWithinPartitions("slot", group, order).write.partitionBy("slot").parquet(path)
+
+
 def publish_to_files(
     records: DataFrame,
     path: str,
     trigger_seconds: float = 1.0,
     per_partition_rate: int = RECORDS_PER_SECOND_PER_PARTITION,
-    order: tuple[str, str] = ("partition", "offset"),
-) -> int:
-    """Write a record table as a file topic; returns the most records per file.
-
-    A range partitioning on ``(partition, offset)`` keeps each file to a run
-    of consecutive records, and ``maxRecordsPerFile`` keeps it to one
-    trigger's share of one partition.
-    """
-    per_file = max(1, int(per_partition_rate * trigger_seconds))
-    (
-        records.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.option("maxRecordsPerFile", per_file)
-        .parquet(path)
-    )
-    return per_file
+) -> FileTopic:
+    """Write a record table as a file topic that gives each trigger at most its share of every partition."""
+    write_in_shares(records, path, "partition", "offset", max(1, int(per_partition_rate * trigger_seconds)))
+    return FileTopic(path, records.schema, max_files_per_trigger=1)
 
 
 def publish_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
