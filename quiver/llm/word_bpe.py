@@ -34,6 +34,8 @@ VOCABULARY = "word_bpe_49k.json"
 PIECES_KEPT = 600_000
 #: Bytes of text split at a time.
 TEXT_AT_ONCE = 1 << 22
+#: Texts whose ids are handed on at a time.
+TEXTS_AT_ONCE = 256
 #: Words per trie; bounds its memory.
 WORDS_PER_TRIE = 20_000
 #: The end of a word, as one byte that no word contains.
@@ -224,9 +226,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder()
-        for batch in batches:
-            texts = [t.as_py() or b"" for t in batch.column(1)]
-            ids = list(bpe.encode(texts))
+        for batch in (b.slice(lo, TEXTS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            ids = list(bpe.encode([t.as_py() or b"" for t in batch.column(1)]))
             offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays(
@@ -244,13 +245,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> Dat
     The vocabulary names no decoder, so tokens appear as they are listed in it, joined by
     blanks. Null ids give an empty text.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(vocabulary)
-        shown = [library.id_to_token(i) for i in range(library.get_vocab_size())]
-        for batch in batches:
-            texts = [" ".join(map(shown.__getitem__, ids.as_py() or ())) for ids in batch[ids_col]]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{columns}, decoded string")
+    library = Tokenizer.from_str(vocabulary)
+    listed = "\n".join(library.id_to_token(i) for i in range(library.get_vocab_size()))  # no token holds a line feed
+    shown = F.split(F.lit(listed), "\n")
+    decoded = F.array_join(F.transform(ids_col, lambda i: F.get(shown, i)), " ")
+    return encoded.withColumn("decoded", F.coalesce(decoded, F.lit("")))
