@@ -7,9 +7,9 @@ counted. Lines above the limit are boilerplate; a document that loses too
 many of its words with them is rejected.
 
 Copies of a document repeat all of its lines without any being boilerplate.
-So each occurrence also notes the longest *other* line of its document: under
-boilerplate these differ from document to document, in copies they agree.
-Only a line whose surroundings differ in most of its documents is removed.
+So documents are told apart by a hash of all their lines, and however many
+copies there are of one, they count once. Documents that differ in any line
+count each, also where they are versions of one text.
 
 Everything is built from DataFrame functions. The texts are read once; what
 is stored, shuffled and joined afterwards is three numbers per line.
@@ -29,8 +29,6 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: A line in more distinct documents of one host than this is boilerplate.
 MAX_LINE_DOCUMENTS = 10
-#: Share of those documents whose longest other line must differ.
-MIN_DISTINCT_SURROUNDINGS = 0.5
 #: A document that keeps less than this share of its words is depleted.
 MIN_WORDS_LEFT = 0.5
 
@@ -94,30 +92,15 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _lines(text: Column, host: Column) -> Column:
-    """Per line of a text: its key with the host, its words, the longest other line, and if it is the first of its kind."""
+    """Per line of a text that has words: its key with the host, and its words."""
     plain = F.translate(F.lower(text), "123456789", "000000000")
     hashed = F.transform(
         F.split(plain, "\n"),
         lambda line: _let(
-            _words(line), lambda w: F.struct(F.size(w).alias("words"), F.xxhash64(host, w).alias("key"))
+            _words(line), lambda w: F.struct(F.xxhash64(host, w).alias("key"), F.size(w).alias("words"))
         ),
     )
-
-    def described(lines: Column, longest: Column) -> Column:
-        return F.transform(
-            lines,
-            lambda line, i: F.struct(
-                line["key"].alias("key"),
-                line["words"].alias("words"),
-                F.get(longest, F.when(line == F.get(longest, F.lit(0)), 1).otherwise(0))["key"].alias("beside"),
-                ((i == 0) | (F.get(lines, F.greatest(i - 1, F.lit(0))) != line)).cast("int").alias("first"),
-            ),
-        )
-
-    return _let(
-        F.sort_array(F.filter(hashed, lambda line: line["words"] > 0), asc=False),
-        lambda lines: _let(F.slice(F.array_distinct(lines), 1, 2), lambda longest: described(lines, longest)),
-    )
+    return F.filter(hashed, lambda line: line["words"] > 0)
 
 
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -157,21 +140,18 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """Keys of the lines in more than ``max_documents`` documents with mostly different surroundings.
+    """Keys of the lines in more than ``max_documents`` documents with different content.
 
-    ``lines`` has ``key``, ``beside`` and ``first``. Both counts combine
-    before the shuffle, so a line in a third of all documents costs one row
-    per task and surrounding.
+    ``lines`` has ``key`` and ``content``, a hash of the whole document. Both
+    steps combine before the shuffle, so copies cost one row per task and line,
+    and a line in a third of all documents is counted in many tasks.
     """
     return (
-        lines.groupBy("key", "beside")
-        .agg(F.sum("first").alias("documents"))
+        lines.select("key", "content")
+        .distinct()
         .groupBy("key")
-        .agg(F.sum("documents").alias("documents"), F.count("*").alias("surroundings"))
-        .where(
-            (F.col("documents") > max_documents)
-            & (F.col("surroundings") >= F.col("documents") * MIN_DISTINCT_SURROUNDINGS)
-        )
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents)
         .select("key")
     )
 
@@ -194,7 +174,8 @@ def judge_documents(
     measured = stored(
         measure_texts(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "text-measures"
     )
-    lines = measured.select("row", F.explode("lines").alias("line")).select("row", "line.*")
+    content = F.xxhash64(F.col("lines")["key"]).alias("content")
+    lines = measured.select("row", content, F.explode("lines").alias("line")).select("row", "content", "line.*")
     removed = (
         lines.join(boilerplate_lines(lines, max_line_documents), "key", "left_semi")
         .groupBy("row")

@@ -73,6 +73,19 @@ def test_quality_rejects_documents_made_of_boilerplate_but_not_copies(spark):
     assert [r.doc_id for r in quality.judge_documents(docs).where("not kept").collect()] == [20]
 
 
+def test_quality_finds_long_boilerplate_and_boilerplate_on_copied_pages(spark):
+    rng = random.Random(4)
+    # made-up pages: two notices longer than any other line, and a menu on pages of which one is copied often
+    notices = words(rng, 40) + "\n" + words(rng, 35)
+    menu = words(rng, 6)
+    texts = [(notices + "\n" + words(rng, 20), "a", 75) for _ in range(15)]
+    pages = [menu + "\n" + words(rng, 30) for _ in range(20)]
+    texts += [(page, "b", 6) for page in pages + pages[:1] * 60]
+    docs = spark.createDataFrame([(i, t, h) for i, (t, h, _) in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: (r.boilerplate_words, r.kept) for r in quality.judge_documents(docs).collect()}
+    assert found == {i: (n, h == "b") for i, (_, h, n) in enumerate(texts)}
+
+
 def test_suffixes_are_sorted_and_repeats_found():
     rng = random.Random(1)
     text = bytes(rng.choice(b"ab") for _ in range(800)) * 2 + b"a" * 300
