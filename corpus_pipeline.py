@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.packing import pack_documents
-from quiver.llm.quality import judge_documents
+from quiver.llm.quality import clean_documents
 from quiver.llm.simhash import near_duplicates
 from quiver.llm.stored import stored
 from quiver.llm.substrings import remove_repeats
@@ -20,9 +20,8 @@ from quiver.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; rows without an id cannot be judged and stay."""
-    rejected = judge_documents(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules, without the lines that their host repeats; ``n_chars`` follows the new text."""
+    return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ So documents are told apart by a hash of all their lines, and however many
 copies there are of one, they count once. Documents that differ in any line
 count each, also where they are versions of one text.
 
-Everything is built from DataFrame functions. The texts are read once; what
-is stored, shuffled and joined afterwards is three numbers per line.
+Everything is built from DataFrame functions. The texts are read once to judge
+them, and once more to cut lines out; what is stored, shuffled and joined in
+between is a few numbers per line.
 """
 
 from __future__ import annotations
@@ -92,23 +93,39 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _lines(text: Column, host: Column) -> Column:
-    """Per line of a text that has words: its key with the host, and its words."""
+    """Per line of a text that has words: its key with the host, its words, and its place from 0."""
     plain = F.translate(F.lower(text), "123456789", "000000000")
     hashed = F.transform(
         F.split(plain, "\n"),
-        lambda line: _let(
-            _words(line), lambda w: F.struct(F.xxhash64(host, w).alias("key"), F.size(w).alias("words"))
+        lambda line, i: _let(
+            _words(line), lambda w: F.struct(F.xxhash64(host, w).alias("key"), F.size(w).alias("words"), i.alias("at"))
         ),
     )
     return F.filter(hashed, lambda line: line["words"] > 0)
 
 
+def _digest(text: Column, host: Column) -> Column:
+    """Names a text of a host; rows that agree in it get the same verdict."""
+    return F.xxhash64(host.cast("string"), F.coalesce(text, F.lit("")))
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places``, an array of positions from 0."""
+    return _let(
+        F.split(text, "\n"),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda i: F.get(lines, i)), "\n"
+        ),
+    )
+
+
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Counts inside each text, and its lines as hashes.
 
     Words are runs without ASCII white space; a null text has none. Returns
     the id with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words`` and ``lines``, one row per input row.
+    ``n_repeat_words``, ``lines`` and ``digest``, a hash of host and text, one
+    row per input row.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = docs.select(
@@ -128,6 +145,7 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _let(raw_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         _lines(F.col("spaced"), F.col("host")).alias("lines"),
+        _digest(F.col("text"), F.col("host")).alias("digest"),
     ).select(
         id_col,
         F.col("counted.n").alias("n_words"),
@@ -136,6 +154,7 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "n_dup_lines",
         F.col("counted.repeated").alias("n_repeat_words"),
         "lines",
+        "digest",
     )
 
 
@@ -156,21 +175,8 @@ def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS)
     )
 
 
-def judge_documents(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    host_col: str = "source",
-    max_line_documents: int = MAX_LINE_DOCUMENTS,
-) -> DataFrame:
-    """Judge every row of ``docs`` by its own counts and by the lines its host repeats.
-
-    Returns the id, the counts of :func:`measure_texts`, ``base_failed`` (too
-    few words, or too many in repeated windows), ``boilerplate_words`` and
-    ``kept``. A null text counts as empty and fails. A null host is a host of
-    its own. Repeated rows are judged each for itself; other columns are
-    ignored; an empty table gives an empty result.
-    """
+def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_line_documents: int) -> DataFrame:
+    """The columns of :func:`judge_documents`, ``digest``, and ``places`` of the boilerplate lines, null without any."""
     measured = stored(
         measure_texts(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "text-measures"
     )
@@ -179,7 +185,7 @@ def judge_documents(
     removed = (
         lines.join(boilerplate_lines(lines, max_line_documents), "key", "left_semi")
         .groupBy("row")
-        .agg(F.sum("words").alias("boilerplate_words"))
+        .agg(F.sum("words").alias("boilerplate_words"), F.collect_list("at").alias("places"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -191,8 +197,54 @@ def judge_documents(
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= MIN_WORDS_LEFT * F.col("n_words")))
-        .select(
-            id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-            "boilerplate_words",
-        )
+    )
+
+
+def judge_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    host_col: str = "source",
+    max_line_documents: int = MAX_LINE_DOCUMENTS,
+) -> DataFrame:
+    """Judge every row of ``docs`` by its own counts and by the lines its host repeats.
+
+    Returns the id, the counts of :func:`measure_texts`, ``base_failed`` (too
+    few words, or too many in repeated windows), ``boilerplate_words`` and
+    ``kept``. A null text counts as empty and fails. A null host is a host of
+    its own. Repeated rows are judged each for itself; other columns are
+    ignored; an empty table gives an empty result.
+    """
+    return _judged(docs, id_col, text_col, host_col, max_line_documents).select(
+        id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "boilerplate_words",
+    )
+
+
+def clean_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    host_col: str = "source",
+    max_line_documents: int = MAX_LINE_DOCUMENTS,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, their texts without the boilerplate lines.
+
+    Verdicts come back to the texts by a hash of host and text, so only those
+    that reject or change a text are sent, once for all copies of it. Rows
+    without an id are judged like others.
+    """
+    changes = (
+        _judged(docs, id_col, text_col, host_col, max_line_documents)
+        .where(~F.col("kept") | F.col("places").isNotNull())
+        .groupBy("digest")
+        .agg(F.first("kept").alias("kept"), F.first("places").alias("places"))
+    )
+    text = F.col("doc")[text_col]
+    cleaned = F.when(F.col("places").isNull(), text).otherwise(_without_lines(text, F.col("places")))
+    return (
+        docs.select(F.struct(*docs.columns).alias("doc"), _digest(F.col(text_col), F.col(host_col)).alias("digest"))
+        .join(changes, "digest", "left")
+        .where(F.coalesce("kept", F.lit(True)))
+        .select(*((cleaned if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))
     )

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quiver.llm import backoff, packing, passages, quality, simhash, substrings, suffix_sort, word_bpe
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,19 @@ def test_quality_finds_long_boilerplate_and_boilerplate_on_copied_pages(spark):
     assert found == {i: (n, h == "b") for i, (_, h, n) in enumerate(texts)}
 
 
+def test_boilerplate_lines_leave_the_corpus(spark):
+    rng = random.Random(5)
+    # made-up pages with a menu, a blank line and a notice that differs in its number only
+    bodies = [words(rng, 30) + "\n\n" + words(rng, 5) for _ in range(15)]
+    texts = [f"Home  News\n{body}\nPage {i % 10} of 9" for i, body in enumerate(bodies)] + ["too short", None, bodies[0]]
+    rows = [(i if i else None, t, "en", "h", len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = {(i if i else None, b, "en", "h", len(b)) for i, b in [*enumerate(bodies), (17, bodies[0])]}
+    assert {tuple(r) for r in kept.collect()} == expected
+
+
 def test_suffixes_are_sorted_and_repeats_found():
     rng = random.Random(1)
     text = bytes(rng.choice(b"ab") for _ in range(800)) * 2 + b"a" * 300
