@@ -8,9 +8,9 @@ scored, so that a text is judged by what others say and not by itself.
 Pairs are exploded, one row per document and distinct pair, and partitioned
 by hash. The table of pair counts comes from the same partitions, is joined
 there, and the gains of known pairs are summed per document. Two small tables
-of proven size go to every task instead: counts of single words, in a fixed
-number of hash classes, and exact counts of the most frequent pairs, which
-would otherwise crowd a few partitions. A pair with a word that no other
+of proven size go to every task instead: exact counts of the most frequent
+words and pairs, which would otherwise crowd a few partitions. Counts of all
+other words stay partitioned and are joined to the documents that hold them. A pair with a word that no other
 document has is unknown for certain and is not sent at all.
 """
 
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from quiver.llm.stored import stored
 
 BACKOFF = 0.4
-WORD_CLASSES = 1 << 20
+#: Words whose counts go to every task, at most; the rest is partitioned.
+FREQUENT_WORDS = 1 << 20
 #: Pairs whose exact counts go to every task, at most; the rest is partitioned.
 FREQUENT_PAIRS = 200_000
 #: Frequent pairs that each batch of texts proposes.
@@ -44,30 +45,29 @@ def _word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _classes(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(WORD_CLASSES - 1)).astype(np.int64)
-
-
 def _pair_hashes(words: np.ndarray) -> np.ndarray:
     pairs = words[:-1] * _MIX + words[1:]
     return (pairs ^ pairs >> np.uint64(32)).view(np.int64)
 
 
 class Counts(NamedTuple):
-    """What every task knows of the corpus: words per hash class, and the frequent pairs in order with their counts."""
+    """What every task knows of the corpus: its frequent words and pairs, each in order with their counts, and its size."""
 
     words: np.ndarray
+    occurrences: np.ndarray
+    total: int
     pairs: np.ndarray
     times: np.ndarray
 
 
-def count_corpus(texts: DataFrame) -> Counts:
-    """Count the words of all texts by class, and the most frequent pairs exactly."""
+def count_corpus(texts: DataFrame) -> tuple[Counts, DataFrame | None]:
+    """Count all words and the most frequent pairs; the second result has ``(key, n)`` of the
+    repeated words that are not among the frequent ones, or is None without any."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [_word_hashes(t.as_py()) for t in batch["text"]]
-            words, times = np.unique(_classes(np.concatenate(hashes)), return_counts=True)
+            words, times = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
             pairs, often = np.unique(np.concatenate([_pair_hashes(h) for h in hashes]), return_counts=True)
             top = np.argsort(-often, kind="stable")[:PROPOSED_PAIRS]
             for is_pair, key, n in ((False, words, times), (True, pairs[top], often[top])):
@@ -86,13 +86,18 @@ def count_corpus(texts: DataFrame) -> Counts:
         texts.select("text").mapInArrow(propose, "is_pair boolean, key long, n long").groupBy("is_pair", "key").agg(F.sum("n").alias("n")),
         "word-counts",
     )
-    classes = proposed.where("not is_pair").toArrow()  # at most WORD_CLASSES rows
-    words = np.zeros(WORD_CLASSES, np.int64)
-    words[classes["key"].to_numpy()] = classes["n"].to_numpy()
+    words = proposed.where("not is_pair").select("key", "n")
+    sizes = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    n, many = sizes["n"].to_numpy(), sizes["words"].to_numpy()
+    fitting = int((np.cumsum(many) <= FREQUENT_WORDS).sum())
+    above = int(n[fitting]) if fitting < n.size else 0
+    common = words.where(F.col("n") > above).toArrow().sort_by("key")  # at most FREQUENT_WORDS rows
+    rare = words.where((F.col("n") > 1) & (F.col("n") <= above)) if above > 1 else None
     top = proposed.where("is_pair").orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).select("key").toArrow()
     known = texts.sparkSession.sparkContext.broadcast(np.sort(top["key"].to_numpy()))
     exact = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy("key").toArrow()
-    return Counts(words, exact["key"].to_numpy(), exact["n"].to_numpy())
+    counts = Counts(common["key"].to_numpy(), common["n"].to_numpy(), int((n * many).sum()), exact["key"].to_numpy(), exact["n"].to_numpy())
+    return counts, rare
 
 
 def _look_up(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,18 +108,38 @@ def _look_up(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return place, ordered[place] == keys
 
 
+def _with_rare_words(texts: DataFrame, counts: Counts, rare: DataFrame) -> DataFrame:
+    """``texts`` with ``rare``: the words of each that are in the table ``rare``, and their counts."""
+    shared = texts.sparkSession.sparkContext.broadcast(counts.words)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch["row"].to_pylist(), batch["text"], strict=True):
+                words = np.unique(_word_hashes(text.as_py()).view(np.int64))
+                words = words[~_look_up(shared.value, words)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(words.size, row)), pa.array(words)], ["row", "key"])
+
+    held = texts.select("row", "text").mapInArrow(pick, "row long, key long").join(rare, "key")
+    return texts.join(held.groupBy("row").agg(F.collect_list(F.struct("key", "n")).alias("rare")), "row", "left")
+
+
 def _exploded(texts: DataFrame, counts: Counts) -> DataFrame:
     """One row per document, with ``times`` 0: its words, and its score as far as the task can tell; and one per
     distinct pair to look up: its occurrences, and the gain of each but for the logarithm of the pair's count."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(tuple(counts))
 
-    def measure(row: int, text: str | None, known: Counts) -> tuple[np.ndarray, ...]:
+    def measure(row: int, text: str | None, rare: pa.StructArray | None, known: Counts) -> tuple[np.ndarray, ...]:
         hashes = _word_hashes(text)
-        classes = _classes(hashes)
-        _, place, own = np.unique(classes, return_inverse=True, return_counts=True)
-        others = known.words[classes] - own[place]
-        alone = np.log(np.maximum(others, UNSEEN_COUNT) / max(1, known.words.sum() - hashes.size))
+        words, inverse, own = np.unique(hashes.view(np.int64), return_inverse=True, return_counts=True)
+        elsewhere = np.zeros(words.size, np.int64)  # holds for words in neither table: they occur once in all
+        place, found = _look_up(known.words, words)
+        elsewhere[found] = known.occurrences[place[found]] - own[found]
+        if rare is not None:
+            place = np.searchsorted(words, rare.field("key").to_numpy())
+            elsewhere[place] = rare.field("n").to_numpy() - own[place]
+        others = elsewhere[inverse]
+        alone = np.log(np.maximum(others, UNSEEN_COUNT) / max(1, known.total - hashes.size))
         backed_off = alone + np.log(BACKOFF)
         pairs, first, times = np.unique(_pair_hashes(hashes), return_index=True, return_counts=True)
         # what a pair gains over backing off, if it is known
@@ -135,8 +160,8 @@ def _exploded(texts: DataFrame, counts: Counts) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Counts(*shared.value)
         for batch in batches:
-            for row, doc, text in zip(batch["row"].to_pylist(), batch["id"], batch["text"], strict=True):
-                columns = [pa.array(c) for c in measure(row, text.as_py(), known)]
+            for row, doc, text, rare in zip(batch["row"].to_pylist(), batch["id"], batch["text"], batch["rare"], strict=True):
+                columns = [pa.array(c) for c in measure(row, text.as_py(), rare.values, known)]
                 ids = pa.concat_arrays([pa.nulls(len(columns[0]) - 1, pa.int64()), pa.repeat(doc, 1)])
                 yield pa.RecordBatch.from_arrays([*columns, ids], ["row", "pair", "times", "gain", "words", "id"])
 
@@ -153,7 +178,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row")
     )
-    exploded = _exploded(texts, count_corpus(texts)).repartition("pair")
+    counted, rare = count_corpus(texts)
+    if rare is None:
+        texts = texts.withColumn("rare", F.lit(None).cast("array<struct<key:bigint,n:bigint>>"))
+    else:
+        texts = _with_rare_words(stored(texts, "numbered-texts"), counted, rare)
+    exploded = _exploded(texts, counted).repartition("pair")
     counts = exploded.groupBy("pair").agg(F.sum("times").alias("count"))
     elsewhere = F.col("count") - F.col("times")
     gained = F.when(F.col("times") == 0, F.col("gain")).when(elsewhere > 0, F.col("times") * (F.log(elsewhere) + F.col("gain")))

@@ -242,6 +242,21 @@ def test_backoff_scores(docs):
     backoff.FREQUENT_PAIRS = 200_000
 
 
+def test_backoff_tells_all_words_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(4000)) for name in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = 4000 * np.log(0.5 / 4000) + 3999 * np.log(0.4)
+    assert [r.log_score for r in backoff.score_documents(docs).collect()] == pytest.approx([expected] * 2, rel=1e-9)
+
+
+def test_backoff_scores_do_not_depend_on_which_words_are_frequent(docs, monkeypatch):
+    scores = []
+    for frequent in (1 << 20, 5, 0):
+        monkeypatch.setattr(backoff, "FREQUENT_WORDS", frequent)
+        scores.append(sorted((r.doc_id, r.n_words, round(r.log_score, 3)) for r in backoff.score_documents(docs).collect()))
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_shared_passages(docs):
     found = {(r.doc_id, r.other_id) for r in passages.shared_passages(docs).collect()}
     assert {(7, 8), (8, 7)} <= found or {(7, 7), (8, 7)} <= found
