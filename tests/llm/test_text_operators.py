@@ -265,6 +265,22 @@ def test_shared_passages(docs):
     assert not linked & {0, 1, 2, 3, *range(9, 15)}
 
 
+def test_every_passage_that_two_texts_share_is_found(spark):
+    rng = random.Random(6)
+    fresh = lambda n: " ".join(f"w{rng.getrandbits(40)}" for _ in range(n))
+    short, long, again = fresh(80), fresh(120), fresh(90)
+    texts = [f"{short} {fresh(70)} {long}", f"{short} {fresh(70)} {long}", f"{again} {fresh(60)} {again}", again]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.words, r.other_id, r.other_start) for r in passages.shared_passages(docs).collect()}
+    assert {(0, 0, 80, 1, 0), (0, 150, 120, 1, 150), (2, 0, 90, 3, 0), (2, 150, 90, 3, 0)} <= found
+
+
+def test_pieces_of_a_stretch_are_found_each():
+    a, b, between = np.arange(60), np.arange(100, 180), np.arange(1000, 1100)
+    parts = passages.compare(np.concatenate([a, b]), np.concatenate([a, between, b]))
+    assert sorted(parts) == [(0, 64, 0, 64, 1.0), (60, 84, 160, 84, 1.0)]
+
+
 def test_empty_tables(spark, vocabulary):
     docs = spark.createDataFrame([], SCHEMA)
     results = [
