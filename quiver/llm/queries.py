@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import backoff, packing, passages, quality, simhash, substrings, url_rules, vector_tree, word_bpe
+from quiver.llm import (
+    alignment,
+    backoff,
+    mixing,
+    packing,
+    passages,
+    quality,
+    simhash,
+    substrings,
+    url_rules,
+    vector_tree,
+    word_bpe,
+)
 from quiver.sources.tables import read_table
 
 
@@ -81,3 +93,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest found of every twentieth vector, among all others."""
     found = vector_tree.nearest_neighbours(read_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 20 == 0)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over each document, and how usual their links are."""
+    aligned = alignment.align_texts(read_table(spark, data_dir, "documents"), alignment.read_vocabularies())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
