@@ -85,6 +85,21 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def sample_rejects(records: DataFrame) -> DataFrame:
+    """Records that :func:`decode_samples` leaves out, each with the first reason; exact copies are kept.
+
+    On top of :func:`reject_reason`: ``bad_column``, a field 2 that does not end in ``_`` and digits.
+    """
+    rated = F.coalesce(F.get("_f", 2).rlike(_QUALIFIER_RATE), F.lit(False))
+    reason = F.coalesce(reject_reason(fields=F.col("_f")), F.when(~rated, F.lit("bad_column")))
+    return (
+        _split(records)
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("partition", "offset", "key", "value", "reason")
+    )
+
+
 def decode_samples(records: DataFrame) -> DataFrame:
     """Valid records as typed sample rows, repeats kept, with their offset.
 

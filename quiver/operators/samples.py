@@ -8,7 +8,7 @@ them into the Parquet scan, and a table written sorted by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.text import pad_seq, reading_text
@@ -46,6 +46,43 @@ def scan_column(samples: DataFrame, status: str, channel: str, rate_hz: int) ->
     )
 
 
+# Squares of readings beyond these bounds may leave the range of a double, so they are scaled first.
+_TINY, _HUGE, _SCALE = 1e-100, 1e100, 1e200
+
+
+def level_per_second(samples: DataFrame) -> DataFrame:
+    """RMS and peak of each series per second, a second being ``rate_hz`` positions.
+
+    ``n_bad`` readings are NaN or infinite and take no part in the levels,
+    which are null if no others are left. Missing positions are skipped, and
+    series without a positive rate give no rows. Readings are squared in three
+    ranges of size, each in a scale of its own, so one pass over the samples
+    is enough whatever their magnitude.
+    """
+    size = F.abs("value")
+    good = ~(F.isnan("value") | (size == float("inf")))
+
+    def squares(within: Column, scale: float) -> Column:
+        scaled = size * F.lit(scale)
+        return F.sum(F.when(good & within, scaled * scaled).otherwise(0.0))
+
+    seconds = samples.where("rate_hz > 0").groupBy(*SERIES_KEY, F.floor(F.col("seq") / F.col("rate_hz")).alias("second")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count(F.when(~good, 1)).alias("n_bad"),
+        F.max(F.when(good, size)).alias("peak"),
+        squares(size > _HUGE, 1 / _SCALE).alias("_huge"),
+        squares(size.between(_TINY, _HUGE), 1.0).alias("_plain"),
+        squares(size < _TINY, _SCALE).alias("_tiny"),
+    )
+    n = F.col("n_samples") - F.col("n_bad")
+    rms = (
+        F.when(F.col("peak") > _HUGE, F.sqrt((F.col("_huge") + F.col("_plain") / _SCALE / _SCALE) / n) * _SCALE)
+        .when(F.col("peak") >= _TINY, F.sqrt((F.col("_plain") + F.col("_tiny") / _SCALE / _SCALE) / n))
+        .when(F.col("peak").isNotNull(), F.sqrt(F.col("_tiny") / n) / _SCALE)
+    )
+    return seconds.select(*SERIES_KEY, "second", "n_samples", "n_bad", F.least(rms, "peak").alias("rms"), "peak")
+
+
 def samples_to_cells(samples: DataFrame) -> DataFrame:
     """Lay samples out as wide-column cells with position-led row keys.
 

@@ -1,7 +1,7 @@
 """Jobs over recording files: catalogue, labelling, sampling, decoding and loads.
 
-Inputs are ``channel_manifest`` and ``mat_files`` (a binary-file listing:
-``path, modification_time, length, content``). Path-only work (catalogue,
+Inputs are ``channel_manifest`` and a binary-file listing (``path,
+modification_time, length, content``), by default ``mat_files``. Path-only work (catalogue,
 labels, sampling) reads no file content: Parquet column pruning leaves the
 ``content`` column unread. Decoding runs on executors next to the content
 (``quiver.sources.mat``), and the chosen files' content is fetched by a join
@@ -19,15 +19,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.functions.text import pad_seq, parent_dir, reading_text, recording_name
+from quiver.functions.text import base_name, pad_seq, parent_dir, reading_text, recording_name
 from quiver.operators import manifest as M
 from quiver.operators.ranking import sum_before_within
 from quiver.plans import sample_table
-from quiver.plans.storage import save, save_and_read
+from quiver.plans.storage import read_by_label, save, save_and_read, write_by_label
 from quiver.session import new_folder
 from quiver.sources import mat
+from quiver.sources.files import list_files, read_files
 from quiver.sources.tables import read_table
 
+# The table that lists the recording files.
+FILES = "mat_files"
 # Files drawn per manifest entry, and the seed of the draw.
 DRAW_N = 100
 DRAW_SEED = "42"
@@ -41,19 +44,19 @@ CHANNEL_DEPTH = 3
 # Inputs
 
 
-def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing(spark: SparkSession, data_dir: str, table: str = FILES) -> DataFrame:
     """The file listing without content."""
-    return read_table(spark, data_dir, "mat_files").select("path", "length", "modification_time")
+    return read_table(spark, data_dir, table).select("path", "length", "modification_time")
 
 
-def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+def with_content(spark: SparkSession, data_dir: str, chosen: DataFrame, table: str = FILES) -> DataFrame:
     """Attach file content to a path list.
 
     The list is stored first, so that Spark knows its size: up to
     ``spark.sql.autoBroadcastJoinThreshold`` it goes to the content, which
     then stays where it is.
     """
-    content = read_table(spark, data_dir, "mat_files").select("path", "content")
+    content = read_table(spark, data_dir, table).select("path", "content")
     return content.join(save_and_read(spark, chosen, "chosen-files"), "path")
 
 
@@ -61,9 +64,9 @@ def all_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``.mat`` file with its content and recording name.
 
     The suffix filter is applied before content is read, and the name is
-    worked out once per file rather than once per decoded element.
+    worked out once per file.
     """
-    files = mat.mat_paths(read_table(spark, data_dir, "mat_files").select("path", "content"))
+    files = mat.mat_paths(read_table(spark, data_dir, FILES).select("path", "content"))
     return files.withColumn("recording", recording_name("path"))
 
 
@@ -76,17 +79,21 @@ def label(spark: SparkSession, data_dir: str, paths: DataFrame) -> DataFrame:
     return M.label_files(paths, entries(spark, data_dir))
 
 
-def labelled_mat_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label(spark, data_dir, mat.mat_paths(listing(spark, data_dir)).select("path"))
+def labelled_mat_files(spark: SparkSession, data_dir: str, table: str = FILES) -> DataFrame:
+    return label(spark, data_dir, mat.mat_paths(listing(spark, data_dir, table)).select("path"))
 
 
-def labelled_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``.mat`` file under an enabled entry, with its content and labels."""
-    return with_content(spark, data_dir, labelled_mat_files(spark, data_dir))
+def decode_labelled(spark: SparkSession, data_dir: str, table: str, name: str) -> DataFrame:
+    """Decode every ``.mat`` file under an enabled entry once, into a staging folder."""
+    files = with_content(spark, data_dir, labelled_mat_files(spark, data_dir, table), table)
+    named = files.withColumn("recording", recording_name("path"))
+    return save_and_read(spark, mat.decode_files(named, keep=["recording", "dir", "channel", "status", "rate_hz"]), name)
 
 
-def chosen_files(spark: SparkSession, data_dir: str, n: int = DRAW_N, seed: str = DRAW_SEED) -> DataFrame:
-    return M.sample_files(labelled_mat_files(spark, data_dir), n, seed)
+def chosen_files(
+    spark: SparkSession, data_dir: str, n: int = DRAW_N, seed: str = DRAW_SEED, table: str = FILES
+) -> DataFrame:
+    return M.sample_files(labelled_mat_files(spark, data_dir, table), n, seed)
 
 
 # ---------------------------------------------------------------------------
@@ -156,38 +163,48 @@ def matrix_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return mat.samples_of(decoded).select("path", "recording", "seq", "value")
 
 
-def keep_greater_path(samples: DataFrame, files: DataFrame, series: list[str]) -> DataFrame:
-    """Where several files give the same series, each position keeps the greater path.
+def keep_greater_path(decoded: DataFrame, series: list[str]) -> DataFrame:
+    """The samples of decoded files; where several give the same series, each position keeps the greater path.
 
-    Clashes are found on the (small) file table first and stored, so that
-    Spark knows their size and can send them to the samples; only samples of
-    clashing series are aggregated, the rest pass through without a shuffle.
+    Clashes are found on the chunks' labels and stored, so that Spark knows
+    their size and can send them to the chunks; only samples of clashing series
+    are aggregated, the rest pass through without a shuffle.
     """
-    clashing = files.groupBy(*series).agg(F.count_distinct("path").alias("_n")).where(F.col("_n") > 1).select(*series)
-    clashing = save_and_read(samples.sparkSession, clashing, "clashing-series")
-    plain = samples.join(clashing, series, "left_anti")
-    clashed = samples.join(clashing, series, "left_semi")
-    others = [c for c in samples.columns if c not in (*series, "seq", "path")]
+    files = decoded.where(F.col("reason").isNull()).groupBy(*series).agg(F.count_distinct("path").alias("_n"))
+    clashing = save_and_read(decoded.sparkSession, files.where(F.col("_n") > 1).select(*series), "clashing-series")
+    plain = mat.samples_of(decoded.join(clashing, series, "left_anti"))
+    clashed = mat.samples_of(decoded.join(clashing, series, "left_semi"))
+    others = [c for c in plain.columns if c not in (*series, "seq", "path")]
     resolved = clashed.groupBy(*series, "seq").agg(
         F.max_by(F.struct("path", *others), F.col("path")).alias("_w")
     ).select(*series, "seq", "_w.*")
-    return plain.unionByName(resolved.select(*samples.columns))
+    return plain.unionByName(resolved.select(*plain.columns))
 
 
 # ---------------------------------------------------------------------------
 # Ingest
 
 
-def decode_chosen(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def decode_chosen(spark: SparkSession, data_dir: str, name: str, table: str = FILES) -> DataFrame:
     """Decode the drawn files of every enabled entry once, into a staging folder."""
-    chosen = chosen_files(spark, data_dir).select(
+    chosen = chosen_files(spark, data_dir, table=table).select(
         "path", recording_name("path").alias("recording"), "channel", "status", "rate_hz"
     )
-    files = with_content(spark, data_dir, chosen)
+    files = with_content(spark, data_dir, chosen, table)
     decoded = mat.decode_files(files, keep=["recording", "channel", "status", "rate_hz"])
     return save_and_read(spark, decoded, name)
 
 
+def decode_folder(spark: SparkSession, folder: str, channel: str, status: str, rate_hz: int) -> DataFrame:
+    """Decode every ``.mat`` file below a real folder once, all under one label; ``path`` is relative to the folder."""
+    files = read_files(mat.mat_paths(list_files(spark, folder)), folder)
+    labelled = files.select(
+        "path", "content", recording_name("path").alias("recording"),
+        F.lit(channel).alias("channel"), F.lit(status).alias("status"), F.lit(rate_hz).alias("rate_hz"),
+    )
+    return save_and_read(spark, mat.decode_files(labelled, keep=["recording", "channel", "status", "rate_hz"]), "folder-decoded")
+
+
 def ingest(
     spark: SparkSession,
     decoded: DataFrame,
@@ -197,24 +214,21 @@ def ingest(
     run_id: str,
     run_ts: dt.datetime,
 ) -> None:
-    """Store decoded files as one load of the samples table, then record the run.
+    """Store decoded files as the load ``run_id`` of the samples table, then record the run.
 
     Rejects go to ``quarantine``; the ledger rows (one per file that gave
     samples) are appended only after the samples write has committed.
     """
-    samples = mat.samples_of(decoded)
     # One row per sample key within the load: where two files give the same
     # series, each position keeps the file with the greater path.
-    files = samples.select("path", "recording", "channel", "status", "rate_hz").distinct()
-    unique = keep_greater_path(samples, files, ["recording", "channel", "status"])
+    unique = keep_greater_path(decoded, ["recording", "channel", "status"])
     rows = unique.select(
         "recording", "channel", "status", "rate_hz", "seq", "value",
         F.lit(0).cast("bigint").alias("version"), F.col("path").alias("origin"),
     )
     sample_table.write_load(rows, table, run_id)
     mat.rejects_of(decoded).write.mode("append").parquet(quarantine)
-    counts = samples.groupBy("path", "recording").agg(F.count(F.lit(1)).alias("n_samples"))
-    ledger_rows = counts.select(
+    ledger_rows = mat.counts_of(decoded, ["path", "recording"]).select(
         F.lit(run_id).alias("run_id"),
         F.lit(run_ts).cast("timestamp").alias("run_ts"),
         "path",
@@ -253,9 +267,11 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = labelled.groupBy("dir", "channel", "status").agg(F.count(F.lit(1)).alias("n_files"))
     chosen = M.sample_files(labelled, DRAW_N, DRAW_SEED).select("path", "dir", "channel", "status")
     summary = mat.summarize_files(with_content(spark, data_dir, chosen), keep=["dir", "channel", "status"])
+    # a complete matrix without elements counts as decoded
+    is_decoded = F.col("reason").isNull() | (F.col("reason") == "no_elements")
     decoded = summary.groupBy("dir", "channel", "status").agg(
         F.count(F.lit(1)).alias("n_chosen"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("n_decoded"),
+        F.count(F.when(is_decoded, F.lit(1))).alias("n_decoded"),
         F.sum(F.when(F.col("reason").isNull(), F.col("n_elements")).otherwise(F.lit(0))).alias("n_samples"),
     )
     keys = ["dir", "channel", "status"]
@@ -309,68 +325,97 @@ def _archive_sources(files: DataFrame, roots=ARCHIVE_ROOTS) -> DataFrame:
     return mat.mat_paths(files).where(cond).withColumn("channel", channel)
 
 
-def build_archive(spark: SparkSession, data_dir: str, table: str, quarantine: str) -> None:
+def build_archive(spark: SparkSession, data_dir: str, table: str, quarantine: str, fmt: str = "parquet") -> None:
     """Load every file under the archive roots into ``table``, one partition per channel and recording."""
     # The root filter is a plain predicate on the listing, so content is read
     # only for archive files and no join is needed.
     files = _archive_sources(read_table(spark, data_dir, "mat_files").select("path", "content")).withColumn(
         "recording", recording_name("path")
     )
-    paths = files.select("path", "channel", "recording")
     decoded = save_and_read(spark, mat.decode_files(files, keep=["channel", "recording"]), "archive-decoded")
     mat.rejects_of(decoded).write.mode("append").parquet(quarantine)
-    samples = keep_greater_path(mat.samples_of(decoded), paths, ["channel", "recording"])
-    samples.select("seq", "value", "channel", "recording").write.mode("append").partitionBy(
-        "channel", "recording"
-    ).parquet(table)
+    samples = keep_greater_path(decoded, ["channel", "recording"])
+    write_archive(samples, table, fmt)
 
 
 ARCHIVE_SCHEMA = "seq bigint, value double, channel string, recording string"
+ARCHIVE_LABELS = ["channel", "recording"]
+
+
+def read_archive(
+    spark: SparkSession, table: str, channel: str | None = None, recording: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """An archive table, or only its partitions of the given channel and recording (compared exactly)."""
+    only = {c: v for c, v in (("channel", channel), ("recording", recording)) if v is not None}
+    if fmt != "text":
+        stored = read_by_label(spark, table, ARCHIVE_SCHEMA, ARCHIVE_LABELS, fmt, only)
+        return stored.select("channel", "recording", "seq", "value")
+    lines = read_by_label(spark, table, "value string, channel string, recording string", ARCHIVE_LABELS, fmt, only)
+    fields = F.split("value", "\t")
+    return lines.select("channel", "recording", F.get(fields, 0).cast("long").alias("seq"), F.get(fields, 1).cast("double").alias("value"))
+
+
+def write_archive(rows: DataFrame, table: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append ``channel, recording, seq, value`` rows to an archive table, as text in lines of ``seq TAB value``."""
+    content = ["seq", "value"]
+    if fmt == "text":
+        content = [F.concat_ws("\t", F.col("seq").cast("string"), reading_text("value")).alias("value")]
+    write_by_label(rows.select(*content, *ARCHIVE_LABELS), table, ARCHIVE_LABELS, fmt, options=options)
 
 
 def archive_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive built from every raw file: one partition per channel and recording."""
     root = new_folder(spark, "archive")
     build_archive(spark, data_dir, f"{root}/table", f"{root}/rejects")
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/table").select("channel", "recording", "seq", "value")
+    return read_archive(spark, f"{root}/table")
+
+
+def archive_text_partition(
+    spark: SparkSession, data_dir: str, channel: str | None = None, recording: str | None = None
+) -> DataFrame:
+    """The archive written as tab-separated text and read back, whole or for one channel and recording."""
+    root = new_folder(spark, "text-archive")
+    build_archive(spark, data_dir, f"{root}/table", f"{root}/rejects", fmt="text")
+    return read_archive(spark, f"{root}/table", channel, recording, fmt="text")
 
 
 def convert_partition_to_orc(
     spark: SparkSession, archive: str, target: str, channel: str, recording: str
 ) -> DataFrame:
     """Copy one archive partition into a Snappy ORC table; only that partition is read."""
-    part = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).where(
-        (F.col("channel") == F.lit(channel)) & (F.col("recording") == F.lit(recording))
-    )
-    part.write.mode("append").option("compression", "snappy").partitionBy("channel", "recording").orc(target)
-    return spark.read.schema(ARCHIVE_SCHEMA).orc(target).where(
-        (F.col("channel") == F.lit(channel)) & (F.col("recording") == F.lit(recording))
-    ).select("channel", "recording", "seq", "value")
+    part = read_archive(spark, archive, channel, recording)
+    write_archive(part, target, "orc", options={"compression": "snappy"})
+    return read_archive(spark, target, channel, recording, fmt="orc")
+
 
+def convert_to_orc(
+    spark: SparkSession, data_dir: str, channel: str | None = None, recording: str | None = None
+) -> DataFrame:
+    """Build the archive, then copy one partition to ORC.
 
-def convert_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the archive, then copy its first partition (by channel, recording) to ORC."""
+    Without a channel or recording, the first partition (by channel, then
+    recording) that has the other one is copied.
+    """
     root = new_folder(spark, "archive")
     build_archive(spark, data_dir, f"{root}/table", f"{root}/rejects")
-    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/table")
-    first = stored.select("channel", "recording").distinct().orderBy("channel", "recording").first()
-    if first is None:
-        return stored.select("channel", "recording", "seq", "value").limit(0)
-    return convert_partition_to_orc(spark, f"{root}/table", f"{root}/orc", first["channel"], first["recording"])
+    if channel is None or recording is None:
+        stored = read_archive(spark, f"{root}/table", channel, recording)
+        first = stored.select("channel", "recording").distinct().orderBy("channel", "recording").first()
+        if first is None:
+            return stored.limit(0)
+        channel, recording = first
+    return convert_partition_to_orc(spark, f"{root}/table", f"{root}/orc", channel, recording)
 
 
 def append_readings(
     spark: SparkSession, decoded: DataFrame, table: str, channel: str, recording: str, fmt: str = "parquet"
 ) -> None:
-    """Append one file's readings to the (channel, recording) partition; nothing is deduplicated."""
-    rows = mat.samples_of(decoded).select(
-        "seq", "value", F.lit(channel).alias("channel"), F.lit(recording).alias("recording")
-    )
-    writer = rows.write.mode("append").partitionBy("channel", "recording")
-    if fmt == "csv":
-        writer.option("sep", "\t").csv(table)
-    else:
-        writer.format(fmt).save(table)
+    """Append one file's readings to the (channel, recording) partition; nothing is deduplicated.
+
+    ``fmt`` is ``parquet``, ``orc`` or ``text`` (tab-separated).
+    """
+    rows = mat.samples_of(decoded).select(F.lit(channel).alias("channel"), F.lit(recording).alias("recording"), "seq", "value")
+    write_archive(rows, table, fmt)
 
 
 def first_decodable(spark: SparkSession, data_dir: str, probe: int = 16) -> str | None:
@@ -405,20 +450,19 @@ def append_partition(
     and the recording is its name. Appends never overwrite, so the partition
     ends up holding every reading ``times`` times.
     """
-    path = path or first_decodable(spark, data_dir)
+    path = first_decodable(spark, data_dir) if path is None else path
     if path is None:
         return spark.createDataFrame([], "channel string, recording string, seq bigint, value double")
-    recording = recording or spark.range(1).select(recording_name(F.lit(path))).first()[0]
+    if recording is None:
+        recording = spark.range(1).select(recording_name(F.lit(path))).first()[0]
     table = new_folder(spark, "archive-append")
     one = all_mat_files(spark, data_dir).where(F.col("path") == F.lit(path))
     decoded = save_and_read(spark, mat.decode_files(one), "append-decoded")
     for _ in range(times):
         append_readings(spark, decoded, table, channel, recording, fmt)
-    reader = spark.read.schema(ARCHIVE_SCHEMA)
-    stored = reader.option("sep", "\t").csv(table) if fmt == "csv" else reader.format(fmt).load(table)
-    return stored.where((F.col("channel") == channel) & (F.col("recording") == recording)).select(
-        "channel", "recording", "seq", "value"
-    )
+    if times < 1:
+        return spark.createDataFrame([], "channel string, recording string, seq bigint, value double")
+    return read_archive(spark, table, channel, recording, fmt)
 
 
 def merge_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,42 +471,31 @@ def merge_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are taken in path order; a file's first position is the sample
     count of the files before it in its directory. Those offsets are running
     sums over the per-file count table (one row per file), computed without
-    gathering a directory in one task, and joined back to the samples on the
-    path.
+    gathering a directory in one task, and joined back to the decoded chunks.
+    The series go to an archive table, with the directory as channel.
     """
-    decoded = save_and_read(spark, mat.decode_files(all_mat_files(spark, data_dir)), "merge-decoded")
-    samples = mat.samples_of(decoded)
-    counts = samples.groupBy("path").agg(F.count(F.lit(1)).alias("n")).withColumn("dir", parent_dir("path"))
-    offsets = sum_before_within(counts, ["dir"], ["path"], "n", name="base").select(
-        "path", "dir", F.element_at(F.split(F.col("dir"), r"[/\\]", -1), -1).alias("recording"), "base"
-    )
-    merged = samples.join(offsets, "path").select(
-        "dir", "recording", (F.col("base") + F.col("seq")).alias("seq"), "value"
-    )
-    return save_and_read(spark, merged, "merged-archive", partition_by=["recording"]).select(
-        "dir", "recording", "seq", "value"
+    files = all_mat_files(spark, data_dir).withColumn("dir", parent_dir("path"))
+    decoded = save_and_read(spark, mat.decode_files(files, keep=["dir"]), "merge-decoded")
+    merged = mat.samples_of(with_samples_before(decoded, ["dir"], "before")).select(
+        F.col("dir").alias("channel"), base_name("dir").alias("recording"), (F.col("before") + F.col("seq")).alias("seq"), "value"
     )
+    table = new_folder(spark, "merged-archive")
+    write_archive(merged, table)
+    return read_archive(spark, table).withColumnRenamed("channel", "dir")
 
 
-def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample of every enabled entry's ``.mat`` files as a keyed text record.
+def with_samples_before(decoded: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Decoded chunks with the number of samples in the earlier files, by path, of their group."""
+    counts = mat.counts_of(decoded, [*group, "path"])
+    before = sum_before_within(counts, group, ["path"], "n_samples", name=name).select("path", name)
+    return decoded.join(save_and_read(decoded.sparkSession, before, "file-offsets"), "path")
 
-    Records are numbered per entry in file-path then position order: a
-    record's number is its position in the file plus the sample count of the
-    entry's earlier files (running sums over the per-file counts), so the
-    samples themselves are never sorted. Records go to a record folder (the
-    file form of a topic).
-    """
-    files = labelled_content(spark, data_dir).withColumn("recording", recording_name("path"))
-    decoded = save_and_read(
-        spark, mat.decode_files(files, keep=["recording", "dir", "channel", "status", "rate_hz"]), "publish-decoded"
-    )
-    samples = mat.samples_of(decoded)
-    counts = samples.groupBy("dir", "path").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sum_before_within(counts, ["dir"], ["path"], "n", name="base").select("path", "base")
-    records = samples.join(offsets, "path").select(
-        F.col("dir").alias("entry_dir"),
-        (F.col("base") + F.col("seq")).alias("ord"),
+
+def numbered_records(decoded: DataFrame, group: list[str]) -> DataFrame:
+    """Decoded, labelled files as keyed text records, numbered (``ord``) per group in path then position order."""
+    return mat.samples_of(with_samples_before(decoded, group, "before")).select(
+        *group,
+        (F.col("before") + F.col("seq")).alias("ord"),
         pad_seq("seq").alias("key"),
         F.concat_ws(
             "\t",
@@ -472,6 +505,19 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
             reading_text("value"),
         ).alias("value"),
     )
+
+
+def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample of every enabled entry's ``.mat`` files as a keyed text record.
+
+    Records are numbered per entry in file-path then position order: a
+    record's number is its position in the file plus the sample count of the
+    entry's earlier files (running sums over the per-file counts), so the
+    samples themselves are never sorted. Records go to a record folder (the
+    file form of a topic).
+    """
+    decoded = decode_labelled(spark, data_dir, FILES, "publish-decoded")
+    records = numbered_records(decoded, ["dir"]).withColumnRenamed("dir", "entry_dir")
     return save_and_read(spark, records, "published-records")
 
 

@@ -8,6 +8,8 @@ the lineage for whatever follows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quiver.session import new_folder
 
@@ -46,3 +48,29 @@ def save_and_read(
             reader = reader.option(k, v)
     out = reader.load(path)
     return out.select(*df.columns)
+
+
+# What a label's folder name starts with. Spark stores an empty partition value
+# as null, and reads one name back as null; neither can happen with a mark.
+LABEL_MARK = "~"
+
+
+def write_by_label(
+    df: DataFrame, path: str, labels: list[str], fmt: str = "parquet", mode: str = "append", options: dict[str, str] | None = None
+) -> None:
+    """Write ``df`` partitioned by text labels, so that any text comes back unchanged.
+
+    Spark itself escapes characters that are special in paths. A null label stays null.
+    """
+    marked = df.withColumns({c: F.concat(F.lit(LABEL_MARK), F.col(c)) for c in labels})
+    save(marked, path, fmt=fmt, partition_by=labels, mode=mode, options=options)
+
+
+def read_by_label(
+    spark: SparkSession, path: str, schema: str | StructType, labels: list[str], fmt: str = "parquet", only: dict[str, str] | None = None
+) -> DataFrame:
+    """Read what :func:`write_by_label` wrote; ``only`` names the labels to keep, and no other partition is read."""
+    stored = spark.read.format(fmt).schema(schema).load(path)
+    for label, value in (only or {}).items():
+        stored = stored.where(F.col(label) == F.lit(LABEL_MARK + value))
+    return stored.withColumns({c: F.expr(f"substring(`{c}`, {len(LABEL_MARK) + 1})") for c in labels})

@@ -192,6 +192,8 @@ def read_variable(content: bytes | memoryview, variable: str | None = None, valu
         seen_numeric = True
         if is_complex or (variable is None and cls != MX_DOUBLE):
             continue
+        if not all(dims):
+            raise MatDecodeError("no_elements")
         if real is None:
             raise MatDecodeError("truncated")
         dtype = _dtype(real[0], real[1], endian)

@@ -15,6 +15,7 @@ only a matter of how the stream is opened:
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from quiver.operators.ranking import number_within
+from quiver.operators.ranking import number_by_blocks
 
 RECORD_SCHEMA = StructType(
     [
@@ -98,10 +99,19 @@ class KafkaTopic:
 def write_in_shares(rows: DataFrame, path: str, group: str, order: str, share: int) -> None:
     """Write ``rows`` as one file per ``slot``, slot k holding the k-th ``share`` rows of every ``group``.
 
-    Slots count rows, not ``order`` values, so gaps and large first offsets leave no empty slot.
+    Slots count rows, not ``order`` values, so gaps and large first offsets
+    leave no empty slot. A file stream takes files by their time, so once all
+    are written they get rising times by slot.
     """
-    slots = number_within(rows, [group], [order], "_place").withColumn("slot", F.floor(F.col("_place") / share)).drop("_place")
+    slots = number_by_blocks(rows, [group], order, "_place").withColumn("slot", F.floor(F.col("_place") / share)).drop("_place")
     slots.repartition("slot").sortWithinPartitions("slot", group, order).write.partitionBy("slot").parquet(path)
+    spark = rows.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/slot=*/*.parquet")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [status.getPath() for status in fs.globStatus(folder) or []]
+    first = int(time.time() * 1000) - len(files)
+    for i, file in enumerate(sorted(files, key=lambda f: int(f.getParent().getName().removeprefix("slot=")))):
+        fs.setTimes(file, first + i, -1)
 
 
 def publish_to_files(
@@ -110,7 +120,7 @@ def publish_to_files(
     trigger_seconds: float = 1.0,
     per_partition_rate: int = RECORDS_PER_SECOND_PER_PARTITION,
 ) -> FileTopic:
-    """Write a record table as a file topic that gives each trigger at most its share of every partition."""
+    """Write a record table as a file topic that gives each trigger at most its share of every partition, in order."""
     write_in_shares(records, path, "partition", "offset", max(1, int(per_partition_rate * trigger_seconds)))
     return FileTopic(path, records.schema, max_files_per_trigger=1)
 

@@ -113,19 +113,24 @@ def test_files_listed_from_disk_decode_like_the_table(spark, scratch_dir):
     import numpy as np
 
     from quiver.sources import mat
-    from quiver.sources.files import read_binary_files
+    from quiver.sources.files import list_files, read_files
     from quiver.sources.matfile import write_level5
 
-    os.makedirs(os.path.join(scratch_dir, "raw", "M1", "inner"), exist_ok=True)
-    for i in range(3):
-        with open(os.path.join(scratch_dir, "raw", "M1", "inner", f"r{i}.mat"), "wb") as fh:
+    root = os.path.join(scratch_dir, "raw")
+    os.makedirs(os.path.join(root, "M1", "_new", ".late"))
+    names = ["M1/r.mat", "M1/_new/_r.mat", "M1/_new/.late/.r.mat", "top.mat"]
+    for i, name in enumerate(names):
+        with open(os.path.join(root, name), "wb") as fh:
             fh.write(write_level5([("x", np.arange(5.0) + i)]))
-    with open(os.path.join(scratch_dir, "raw", "M1", "notes.txt"), "w") as fh:
-        fh.write("0.5\n")
-    listing = read_binary_files(spark, os.path.join(scratch_dir, "raw"), "*.mat")
-    assert listing.count() == 3 and set(listing.columns) == {"path", "modification_time", "length", "content"}
-    out = mat.samples_of(mat.decode_files(listing)).collect()
-    assert len(out) == 15 and sorted({r.value for r in out})[-1] == 6.0
+    for name in ("M1/notes.txt", "M1/empty.mat"):
+        open(os.path.join(root, name), "w").close()
+    listing = list_files(spark, root)
+    assert {r.path: r.length for r in listing.collect() if not r.length} == {"M1/notes.txt": 0, "M1/empty.mat": 0}
+    decoded = mat.decode_files(read_files(mat.mat_paths(listing), f"file:{root}"))
+    assert sorted(map(tuple, mat.samples_of(decoded).collect())) == sorted(
+        (name, k, float(k + i)) for i, name in enumerate(names) for k in range(5)
+    )
+    assert [tuple(r) for r in mat.rejects_of(decoded).collect()] == [("M1/empty.mat", "empty")]
 
 
 def test_labels_on_random_trees_follow_the_longest_directory(spark):

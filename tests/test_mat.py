@@ -84,6 +84,7 @@ def test_first_double_matrix_is_chosen_and_named_variable_can_be_picked():
         (_header() + _matrix(6, (2, 1), b"z", np.ones(2).tobytes(), 9, complex_part=np.ones(2).tobytes()), "complex"),
         (_header() + _matrix(4, (1, 2), b"c", b"hihi", 4), "no_numeric_variable"),
         (_header(), "no_numeric_variable"),
+        (write_level5([("x", np.empty((0, 1)))]), "no_elements"),
     ],
 )
 def test_reject_reasons(content, reason):
@@ -133,7 +134,7 @@ def test_row_major_flatten_equals_direct_decode(spark, sf001):
 def test_small_batches_split_large_matrices(spark):
     content = write_level5([("x", np.arange(25.0))])
     files = spark.createDataFrame([("d/a.mat", content)], "path string, content binary")
-    out = mat.samples_of(mat.decode_files(files, batch_elements=4)).orderBy("seq").collect()
+    out = mat.samples_of(mat.decode_files(files, chunk_elements=4)).orderBy("seq").collect()
     assert [r.seq for r in out] == list(range(25)) and out[-1].value == 24.0
 
 
@@ -165,7 +166,7 @@ def test_ingest_twice_changes_no_sample(spark, sf001, scratch_dir):
     assert spark.read.parquet(ledger).select("run_id").distinct().count() == 2
 
 
-@pytest.mark.parametrize("fmt", ["csv", "orc", "parquet"])
+@pytest.mark.parametrize("fmt", ["text", "orc", "parquet"])
 def test_appending_twice_duplicates_rows(spark, sf001, fmt):
     samples, _ = _direct("sf0.01")
     path = sorted({p for p, _, _ in samples})[0]

@@ -25,7 +25,7 @@ def test_path_jobs_read_no_file_content(spark, sf001):
 def test_orc_copy_reads_only_its_partition_and_uses_snappy(spark, sf001, scratch_dir):
     archive = os.path.join(scratch_dir, "archive")
     recording_jobs.build_archive(spark, sf001, archive, os.path.join(scratch_dir, "rejects"))
-    stored = spark.read.schema(recording_jobs.ARCHIVE_SCHEMA).parquet(archive)
+    stored = recording_jobs.read_archive(spark, archive)
     first = stored.select("channel", "recording").distinct().orderBy("channel", "recording").first()
     target = os.path.join(scratch_dir, "orc")
     out = recording_jobs.convert_partition_to_orc(spark, archive, target, first.channel, first.recording)
