@@ -9,7 +9,9 @@ encoding of what precedes it. A shared prefix is thus encoded once, and a
 word's tokens are read off by following the states back from its end.
 
 A token can follow another if BPE, applied to the characters of both, gives
-just these two; a sequence in which all neighbours fit is the encoding.
+just these two; a sequence in which all neighbours fit is the encoding. Which
+tokens can end at a character comes from an automaton over the vocabulary, and
+whether two fit follows from the merges that made them.
 
 The vocabulary is a ``tokenizers`` JSON file of a BPE model with word ends.
 Normalising and splitting of pieces outside Latin-1 is left to that library.
@@ -20,6 +22,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -30,14 +33,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-#: Distinct pieces remembered by a worker before it starts anew; bounds its memory.
-PIECES_KEPT = 600_000
+#: Bytes of pieces and words remembered by a worker before it starts anew; bounds its memory.
+#: An entry takes about 150 bytes more than its text.
+BYTES_KEPT = 96 << 20
+ENTRY_BYTES = 150
+#: Token pairs whose fit is remembered.
+PAIRS_KEPT = 300_000
 #: Bytes of text split at a time.
 TEXT_AT_ONCE = 1 << 22
 #: Texts whose ids are handed on at a time.
 TEXTS_AT_ONCE = 256
-#: Words per trie; bounds its memory.
-WORDS_PER_TRIE = 20_000
 #: The end of a word, as one byte that no word contains.
 END = b" "
 BYTES = [bytes([b]) for b in range(256)]
@@ -62,6 +67,18 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class State:
+    """What a text ends with, of all that begins a token."""
+
+    __slots__ = ("after", "ends", "text")
+
+    def __init__(self, text: bytes, ends: tuple[tuple[int, int], ...]):
+        self.text = text
+        #: length and id of the tokens at the end, longest first
+        self.ends = ends
+        self.after: dict[int, State] = {}
+
+
 class WordBpe:
     """Encoder for one vocabulary; remembers the pieces and token pairs it has met."""
 
@@ -78,72 +95,113 @@ class WordBpe:
             return bytes(byte_of[c] for c in (token[: -len(suffix)] if ends else token)) + END * ends
 
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items()}
+        self.tokens = {i: t for t, i in self.ids.items()}
         self.ranks = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             self.ranks.setdefault(tuple(map(raw, pair)), rank)
-        self.longest = max(map(len, self.ids))
-        self.fits_known: dict[tuple[bytes, bytes], bool] = {}
+        self.beginnings = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
+        self.start = State(b"", ())
+        self.states = {b"": self.start}
+        self.merged_last: dict[int, tuple[int, int, int] | None] = {}
+        self.fits_known: dict[int, bool] = {}
         self.pieces: dict[bytes, bytes] = {}
         self.words: dict[bytes, bytes] = {}
+        self.bytes_kept = 0
+
+    def last_merge(self, token: int) -> tuple[int, int, int] | None:
+        """Rank, left and right part of the merge that completes a token; rank -1 for a single character.
 
-    def merge(self, word: bytes) -> list[bytes]:
-        """Plain BPE: join the neighbours of lowest rank until none can be joined."""
-        parts = [word[i : i + 1] for i in range(len(word))]
-        if word.endswith(END):
-            parts[-2:] = [word[-2:]]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(p, 1 << 30) for p in zip(parts, parts[1:], strict=False)]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[at] == 1 << 30:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def fits(self, before: bytes, token: bytes) -> bool:
-        """If ``token`` stays whole and apart after ``before``."""
-        if len(self.fits_known) > PIECES_KEPT:
-            self.fits_known.clear()
-        fits = self.merge(before + token) == ([before, token] if before else [token])
-        self.fits_known[before, token] = fits
-        return fits
-
-    def encode_words(self, words: list[bytes]) -> dict[bytes, list[int]]:
-        """Token ids of distinct words, by one walk over the trie of their bytes."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for byte in word + END:
-                node = node.setdefault(byte, {})
-        found: dict[bytes, list[int]] = {}
-        ids, known, end = self.ids, self.fits_known, END[0]
-        lasts = [b""] * (2 + max(map(len, words), default=0))
-        waiting = [(b"", byte, child) for byte, child in root.items()]
-        while waiting:
-            before, byte, node = waiting.pop()
-            prefix = before + BYTES[byte]
-            depth = len(prefix)
-            # the longest token at the end that fits the state before it; one byte always does
-            shortest = depth - (2 if byte == end else 1)
-            for start in range(max(0, depth - self.longest), shortest):
-                token = prefix[start:]
-                if token in ids:
-                    fits = known.get((lasts[start], token))
+        None if BPE never gives the token.
+        """
+        if token not in self.merged_last:
+            word = self.tokens[token]
+            parts = [word[i : i + 1] for i in range(len(word))]
+            if word.endswith(END) and len(word) > 1:
+                parts[-2:] = [word[-2:]]
+            found = (-1, token, token)
+            while len(parts) > 1:
+                ranks = [self.ranks.get(p, 1 << 30) for p in zip(parts, parts[1:], strict=False)]
+                at = min(range(len(ranks)), key=ranks.__getitem__)
+                if ranks[at] == 1 << 30:
+                    found = None
+                    break
+                found = (ranks[at], self.ids[parts[at]], self.ids[parts[at + 1]])
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.merged_last[token] = found
+        return self.merged_last[token]
+
+    def fits(self, left: int, right: int) -> bool:
+        """If two neighbouring tokens stay whole and apart.
+
+        Their merges are undone from the last one back. Whenever the parts that
+        touch could have been merged earlier than what was just undone, BPE
+        would have done that instead. Equal merges happen from left to right.
+        """
+        a, b = self.last_merge(left), self.last_merge(right)
+        if a is None or b is None:
+            return False
+        limit = 1 << 30
+        while True:
+            if self.ranks.get((self.tokens[left], self.tokens[right]), 1 << 30) < limit:
+                return False
+            if a[0] == b[0] == -1:
+                return True
+            if a[0] > b[0]:
+                limit, left = a[0], a[2]
+                a = self.last_merge(left)
+            else:
+                limit, right = b[0] + 1, b[1]
+                b = self.last_merge(right)
+
+    def follow(self, state: State, byte: int) -> State:
+        """The state after one more byte: the longest end of the text that begins a token."""
+        text = state.text + BYTES[byte]
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self.states:
+            ends = tuple((len(text) - i, self.ids[text[i:]]) for i in range(len(text)) if text[i:] in self.ids)
+            self.states[text] = State(text, ends)
+        state.after[byte] = self.states[text]
+        return self.states[text]
+
+    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Token ids of distinct words, by one walk over the trie of their bytes.
+
+        Sorted words are the trie's branches in depth-first order: a word
+        shares with the one before it the path from the root to where they
+        part. The states along the current path are kept.
+        """
+        found: dict[bytes, bytes] = {}
+        known, top = self.fits_known, len(self.ids) + len(self.special)
+        if len(known) > PAIRS_KEPT:
+            known.clear()
+        longest = 2 + max(map(len, words), default=0)
+        # for each prefix: what it ends with, its last token, and that token's length
+        states, lasts, lengths = [self.start] * longest, [-1] * longest, [0] * longest
+        path = b""
+        for word in sorted(w + END for w in words):
+            depth, shared = 0, min(len(path), len(word))
+            while depth < shared and path[depth] == word[depth]:
+                depth += 1
+            path, state = word, states[depth]
+            for byte in word[depth:]:
+                state = state.after.get(byte) or self.follow(state, byte)
+                depth += 1
+                # the longest token at the end that fits the one before it
+                for length, token in state.ends:
+                    before = lasts[depth - length]
+                    fits = known.get(before * top + token)
                     if fits is None:
-                        fits = self.fits(lasts[start], token)
+                        fits = self.last_merge(token) is not None if before < 0 else self.fits(before, token)
+                        known[before * top + token] = fits
                     if fits:
                         break
-            else:
-                token = prefix[shortest:]
-            lasts[depth] = token
-            if byte == end:
-                tokens, at = [], depth
-                while at:
-                    tokens.append(ids[lasts[at]])
-                    at -= len(lasts[at])
-                found[before] = tokens[::-1]
-            else:
-                for byte, child in node.items():
-                    waiting.append((prefix, byte, child))
+                states[depth], lasts[depth], lengths[depth] = state, token, length
+            tokens = []
+            while depth:
+                tokens.append(lasts[depth])
+                depth -= lengths[depth]
+            found[word[:-1]] = struct.pack(f"<{len(tokens)}I", *reversed(tokens))
         return found
 
     def split(self, piece: str) -> list[bytes | int]:
@@ -162,19 +220,17 @@ class WordBpe:
 
     def learn(self, pieces: list[bytes]) -> None:
         """Encode distinct new pieces and remember their ids, as little-endian 32-bit numbers."""
-        if len(self.pieces) + len(pieces) > PIECES_KEPT:
-            self.pieces.clear()
-            self.words.clear()
-        split = {p: self.split(p.decode("utf-8", "replace")) for p in pieces}
-        new = {w for parts in split.values() for w in parts if isinstance(w, bytes) and w not in self.words}
-        words = sorted(new)
-        for lo in range(0, len(words), WORDS_PER_TRIE):
-            for word, tokens in self.encode_words(words[lo : lo + WORDS_PER_TRIE]).items():
-                self.words[word] = np.array(tokens, "<u4").tobytes()
+        # a piece of ASCII letters is one word
+        plain = {p: p.lower() for p in pieces if p.isalpha()}
+        split = {p: self.split(p.decode("utf-8", "replace")) for p in pieces if p not in plain}
+        words = {w for parts in split.values() for w in parts if isinstance(w, bytes)}.union(plain.values())
+        new = [w for w in words if w not in self.words]
+        self.words |= self.encode_words(new)
+        for piece, word in plain.items():
+            self.pieces[piece] = self.words[word]
         for piece, parts in split.items():
-            self.pieces[piece] = b"".join(
-                self.words[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in parts
-            )
+            self.pieces[piece] = b"".join([self.words[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in parts])
+        self.bytes_kept += sum(map(len, pieces)) + sum(map(len, new)) + ENTRY_BYTES * (len(pieces) + len(new))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text, as little-endian 32-bit numbers.
@@ -190,10 +246,11 @@ class WordBpe:
                 hi += 1
             split = [t.split() for t in texts[lo:hi]]
             known = self.pieces
-            new = [p for p in set().union(*split) if p not in known]
-            if len(known) + len(new) > PIECES_KEPT:
-                new = list(set().union(*split))
-            self.learn(new)
+            if self.bytes_kept > BYTES_KEPT:
+                known.clear()
+                self.words.clear()
+                self.bytes_kept = 0
+            self.learn([p for p in set().union(*split) if p not in known])
             for pieces in split:
                 yield b"".join(map(known.__getitem__, pieces))
             lo = hi
