@@ -6,8 +6,8 @@ that of its own share of all words, times 0.4. Counts leave out the document tha
 scored, so that a text is judged by what others say and not by itself.
 
 Pairs are exploded, one row per document and distinct pair, and partitioned
-by hash. The table of pair counts comes from the same partitions, is joined
-there, and the gains of known pairs are summed per document. Two small tables
+by hash. Each partition is put in order of pairs once; there every row is joined
+to the count of its pair, and the gains of known pairs are summed per document. Two small tables
 of proven size go to every task instead: exact counts of the most frequent
 words and pairs, which would otherwise crowd a few partitions. Counts of all
 other words stay partitioned and are joined to the documents that hold them. A pair with a word that no other
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.llm.stored import stored
@@ -183,11 +183,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         texts = texts.withColumn("rare", F.lit(None).cast("array<struct<key:bigint,n:bigint>>"))
     else:
         texts = _with_rare_words(stored(texts, "numbered-texts"), counted, rare)
-    exploded = _exploded(texts, counted).repartition("pair")
-    counts = exploded.groupBy("pair").agg(F.sum("times").alias("count"))
+    # partitioned by pair once: each row meets the count of its pair there
+    counts = F.sum("times").over(Window.partitionBy("pair"))
+    exploded = _exploded(texts, counted).withColumn("count", counts)
     elsewhere = F.col("count") - F.col("times")
     gained = F.when(F.col("times") == 0, F.col("gain")).when(elsewhere > 0, F.col("times") * (F.log(elsewhere) + F.col("gain")))
-    scores = exploded.join(counts, "pair").groupBy("row")
+    scores = exploded.groupBy("row")
     return scores.agg(
         F.max("id").alias(id_col), F.sum("words").alias("n_words"), F.coalesce(F.sum(gained), F.lit(0.0)).alias("log_score")
     ).select(id_col, "n_words", "log_score", (F.col("log_score") / F.nullif("n_words", F.lit(0))).alias("word_score"))
