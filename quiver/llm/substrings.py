@@ -42,8 +42,8 @@ ANCHOR_BYTES = 32
 WINDOWS_AT_ONCE = 1 << 20
 #: Different segments under one anchor that one task sorts; beyond, windows are counted by hash.
 SEGMENTS_PER_ANCHOR = 1000
-#: Bytes of segments sorted at a time.
-SORT_BYTES = 1 << 21
+#: Bytes of segments sorted at a time; sorting takes about 50 times as much memory.
+SORT_BYTES = 1 << 18
 _MIX = np.random.default_rng(200).integers(1 << 62, 1 << 63, 8, np.uint64) | np.uint64(1)
 
 
