@@ -39,7 +39,7 @@ from quiver.llm.stored import stored
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 #: Distinct units, and bytes of them, that a worker remembers before it starts anew; bounds its memory.
-UNITS_KEPT = 200_000
+UNITS_KEPT = 300_000
 UNIT_BYTES_KEPT = 8 << 20
 #: Characters of text aligned at a time.
 TEXT_AT_ONCE = 1 << 20
@@ -89,7 +89,8 @@ def incidence(columns_per_row: np.ndarray) -> Sparse:
 
 
 def transpose(m: Sparse) -> Sparse:
-    order = np.argsort(m.columns, kind="stable")
+    in_order = (m.columns[1:] >= m.columns[:-1]).all()
+    order = slice(None) if in_order else np.argsort(m.columns, kind="stable")
     starts = np.concatenate(([0], np.cumsum(np.bincount(m.columns, minlength=m.width))))
     return Sparse(starts, m.rows[order], m.counts[order], m.starts.size - 1)
 
@@ -100,12 +101,14 @@ def multiply(left: Sparse, right: Sparse) -> Sparse:
     ends = np.cumsum(sizes)
     entry = np.repeat(right.starts[left.columns] - (ends - sizes), sizes) + np.arange(ends[-1] if ends.size else 0)
     cell = np.repeat(left.rows, sizes) * right.width + right.columns[entry]
-    cells, at = np.unique(cell, return_inverse=True)
-    counts = np.zeros(cells.size, np.int64)
-    np.add.at(counts, at, np.repeat(left.counts, sizes) * right.counts[entry])
-    row = cells // max(1, right.width)
-    starts = np.searchsorted(row, np.arange(left.starts.size))
-    return Sparse(starts, cells % max(1, right.width), counts, right.width)
+    counts = np.repeat(left.counts, sizes) * right.counts[entry]
+    if (cell[1:] < cell[:-1]).any():  # products of tokens in text order need no sorting
+        order = np.argsort(cell, kind="stable")
+        cell, counts = cell[order], counts[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, cell.size), bool), cell[1:] != cell[:-1])))
+    row, column = np.divmod(cell[first], max(1, right.width))
+    total = np.add.reduceat(counts, first) if first.size else counts
+    return Sparse(np.searchsorted(row, np.arange(left.starts.size)), column, total, right.width)
 
 
 def shared_groups(a_bytes: np.ndarray, b_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Sparse]:
@@ -139,13 +142,16 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=vocabularies.pieces)
         byte_of = _byte_of()
-        ids = json.loads(vocabularies.byte_level)["model"]["vocab"]
-        self.a_bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in ids.items()}
+        shown = {i: t for t, i in json.loads(vocabularies.byte_level)["model"]["vocab"].items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.a_bytes = [bytes(map(byte_of.__getitem__, shown.get(i, ""))) for i in range(max(shown) + 1)]
         self.b_bytes = [
             bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         ]
+        self.lengths = [np.fromiter(map(len, tokens), np.int64, len(tokens)) for tokens in (self.a_bytes, self.b_bytes)]
+        #: every id as text with what may follow it in the list of groups: first those of A, then those of B
+        self.shown = [f"{i}{mark}" for n, marks in ((len(self.a_bytes), ",|"), (len(pieces), ",;\n")) for mark in marks for i in range(n)]
         # a piece with a blank after a word would tie neighbouring units together
         self.cuts = not any(re.search("[^▁]▁", p) for p in pieces)
         self.forget()
@@ -160,55 +166,62 @@ class Aligner:
         self.starts = np.zeros(1, np.int64)
         self.links = np.zeros(0, np.int64)
 
+    def _encode(self, units: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids of A and of B over all units, how many of them each unit has, and which units both cover exactly."""
+        whole = [" " + u for u in units]
+        encoded = [
+            [e.ids for e in self.a.encode_batch(whole, add_special_tokens=False)],
+            self.b.encode(units, num_threads=1),
+        ]
+        ids = [np.fromiter(chain.from_iterable(e), np.int64) for e in encoded]
+        sizes = [np.fromiter(map(len, e), np.int64, len(units)) for e in encoded]
+        raw = [w.encode("utf-8", "surrogatepass") for w in whole]
+        n_bytes = np.fromiter(map(len, raw), np.int64, len(units))
+        unit = [np.repeat(np.arange(len(units)), n) for n in sizes]
+        fits = np.ones(len(units), bool)
+        for i in range(2):
+            fits &= np.bincount(unit[i], self.lengths[i][ids[i]], len(units)) == n_bytes
+        # among units covered to the right length, compare the bytes
+        expected = np.frombuffer(b"".join(r for r, ok in zip(raw, fits.tolist(), strict=True) if ok), np.uint8)
+        owner = np.repeat(np.flatnonzero(fits), n_bytes[fits])
+        known = fits.copy()
+        for i, tokens in enumerate((self.a_bytes, self.b_bytes)):
+            covered = b"".join(map(tokens.__getitem__, ids[i][known[unit[i]]].tolist()))
+            fits[owner[np.frombuffer(covered, np.uint8) != expected]] = False
+        for i in range(2):
+            ids[i], sizes[i] = ids[i][fits[unit[i]]], sizes[i] * fits
+        return ids, sizes, fits
+
     def learn(self, units: list[str]) -> None:
         """Encode and align new units, all in one pair of matrices."""
-        whole = [" " + u for u in units]
-        a_ids = [e.ids for e in self.a.encode_batch(whole, add_special_tokens=False)]
-        b_ids = self.b.encode(units, num_threads=1)
-        fits = np.zeros(len(units), np.int64)
-        for i, text in enumerate(whole):
-            raw = text.encode("utf-8", "surrogatepass")
-            if b"".join(map(self.a_bytes.__getitem__, a_ids[i])) == raw == b"".join(map(self.b_bytes.__getitem__, b_ids[i])):
-                fits[i] = 1
-            else:
-                a_ids[i], b_ids[i] = [], []
-        flat_a, flat_b = [i for ids in a_ids for i in ids], [i for ids in b_ids for i in ids]
-        a_group, b_group, shared = shared_groups(
-            np.fromiter((len(self.a_bytes[i]) for i in flat_a), np.int64, len(flat_a)),
-            np.fromiter((len(self.b_bytes[i]) for i in flat_b), np.int64, len(flat_b)),
-        )
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(units)) for ids in (a_ids, b_ids))
-        a_ends, b_ends = np.cumsum(n_a), np.cumsum(n_b)
+        (a, b), (n_a, n_b), fits = self._encode(units)
+        a_group, b_group, shared = shared_groups(self.lengths[0][a], self.lengths[1][b])
+        ends = np.cumsum(n_a)
         groups_before = np.concatenate((a_group, [a_group[-1] + 1 if a_group.size else 0]))
-        n_groups = groups_before[a_ends] - groups_before[a_ends - n_a]
-        links_to = shared.starts[a_ends]
-        n_links = links_to - shared.starts[a_ends - n_a]
-        self.groups += self._texts(flat_a, flat_b, a_group, b_group, a_ends - n_a, a_ends, b_ends - n_b, b_ends)
-        ids = np.array(flat_a, np.int64)[shared.rows] << 32 | np.array(flat_b, np.int64)[shared.columns]
+        n_groups = groups_before[ends] - groups_before[ends - n_a]
+        links_to = shared.starts[ends]
+        n_links = links_to - shared.starts[ends - n_a]
+        texts = iter(self._texts(a, b, a_group, b_group, np.cumsum(n_b)[fits]))
+        self.groups += [next(texts) if ok else "" for ok in fits.tolist()]
         self.numbers = np.concatenate((self.numbers, np.stack((n_a, n_b, n_groups, n_links, fits), axis=1)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + links_to))
-        self.links = np.concatenate((self.links, ids))
+        self.links = np.concatenate((self.links, a[shared.rows] << 32 | b[shared.columns]))
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
-        self.size += sum(map(len, whole))
-
-    @staticmethod
-    def _texts(flat_a, flat_b, a_group, b_group, a_from, a_to, b_from, b_to) -> list[str]:
-        """The groups of each unit as ``a1,a2|b1;a3|b2``."""
-        group_a, group_b = a_group.tolist(), b_group.tolist()
-        texts = []
-        for i, end, j, b_end in zip(a_from.tolist(), a_to.tolist(), b_from.tolist(), b_to.tolist(), strict=True):
-            groups = []
-            while i < end:
-                group, a, b = group_a[i], [], []
-                while i < end and group_a[i] == group:
-                    a.append(str(flat_a[i]))
-                    i += 1
-                while j < b_end and group_b[j] == group:
-                    b.append(str(flat_b[j]))
-                    j += 1
-                groups.append(",".join(a) + "|" + ",".join(b))
-            texts.append(";".join(groups))
-        return texts
+        self.size += sum(map(len, units))
+
+    def _texts(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The groups of each unit as ``a1,a2|b1;a3|b2``; ``ends`` counts the B tokens up to each unit's end."""
+        if not a.size:
+            return []
+        a_closes = np.concatenate((a_group[1:] != a_group[:-1], [True]))
+        b_closes = np.concatenate((b_group[1:] != b_group[:-1], [True])).astype(np.int64)
+        b_closes[ends - 1] = 2
+        n_a, n_b = len(self.a_bytes), len(self.b_bytes)
+        shown = np.empty(a.size + b.size, np.int64)
+        # a token comes after all of its own kind before it, and all of the other kind in earlier groups
+        shown[np.arange(a.size) + np.searchsorted(b_group, a_group)] = a + n_a * a_closes
+        shown[np.arange(b.size) + np.searchsorted(a_group, b_group, "right")] = 2 * n_a + b + n_b * b_closes
+        return "".join(map(self.shown.__getitem__, shown.tolist())).split("\n")[:-1]
 
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """The counts, groups and distinct links of each text; see :func:`align_texts`."""
