@@ -75,6 +75,11 @@ def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
     return best
 
 
+def _precedence(name: str, verdict: str) -> tuple[int, int, bool]:
+    """The longest rule goes first, then the longer host; of two rules for one place, block."""
+    return len(name), len(name.partition("/")[0]), verdict == "block"
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")), _UPPER, _LOWER)
@@ -94,7 +99,7 @@ def _matched(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule]) -> Dat
             names, verdicts = [], []
             for host, path, name, verdict in zip(*(batch[c].to_pylist() for c in ("host", "path", "rule", "verdict")), strict=True):
                 rule = longest_match(trie.value, host, path)
-                better = rule is not None and (name is None or (len(rule[0]), rule[1] == "block") > (len(name), verdict == "block"))
+                better = rule is not None and (name is None or _precedence(*rule) > _precedence(name, verdict))
                 names.append(rule[0] if better else name)
                 verdicts.append(rule[1] if better else verdict)
             columns = [batch["id"], batch["host"], batch["path"], pa.array(names, pa.string()), pa.array(verdicts, pa.string())]

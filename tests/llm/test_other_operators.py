@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -37,7 +38,35 @@ def test_url_rules(spark):
         assert [tuple(r)[1:] for r in got] == list(urls.values())
 
 
-def test_nearest_neighbours(spark):
+def test_url_rules_equal_trying_every_rule(spark):
+    rng = random.Random(8)
+    parts = ["a", "b", "com", "net"]
+
+    def host():
+        return ".".join(rng.choice(parts) for _ in range(rng.randint(1, 4)))
+
+    def path():
+        return "".join("/" + rng.choice(["", "x", "xy", "y"]) for _ in range(rng.randint(1, 3)))
+
+    rules = {(host(), path()): rng.choice(["allow", "block"]) for _ in range(60)}
+    urls = {f"http://{host()}{path()}" for _ in range(600)}
+
+    def verdict(url):
+        name, _, rest = url.removeprefix("http://").partition("/")
+        fits = [r for r in rules if ("." + name).endswith("." + r[0]) and ("/" + rest).startswith(r[1])]
+        # the longest rule decides; of equally long ones, that with the longer host
+        best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0])), default=None)
+        return ("".join(best), rules[best]) if best else (None, "allow")
+
+    pages = spark.createDataFrame(list(enumerate(sorted(urls))), "page_id long, url string")
+    expected = {i: verdict(url) for i, url in enumerate(sorted(urls))}
+    for per_trie in (1000, 17):
+        found = url_rules.judge_urls(pages, [url_rules.Rule(v, *r) for r, v in rules.items()], rules_per_trie=per_trie)
+        assert {r.page_id: (r.rule, r.verdict) for r in found.collect()} == expected
+
+
+def test_nearest_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_tree, "FIT_VECTORS", 300)  # most vectors are then found through the tree alone
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
     data = np.concatenate([centres[rng.integers(0, 12, 3000)] + 0.3 * rng.normal(size=(3000, 16)), np.ones((500, 16))])
