@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from quiver.plans.storage import save_and_read
 
+#: Bytes of files that one task reads.
+BYTES_PER_TASK = 128 << 20
 _LISTED = "path string, is_folder boolean, length long, modification_time timestamp"
 
 
@@ -56,8 +58,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Listed files of ``root`` with their ``content``, read by tasks that take about one scan partition each."""
-    spark = files.sparkSession
+    """Listed files of ``root`` with their ``content``, read by tasks that take about BYTES_PER_TASK each."""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +69,5 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
                     content = pa.array([file.read()], pa.binary())
                 yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])
 
-    size, share = files.agg(F.sum("length")).first()[0] or 0, spark.conf.get("spark.sql.files.maxPartitionBytes")
-    tasks = 1 + size // int(share.removesuffix("b"))
+    tasks = 1 + (files.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK
     return files.repartition(tasks).mapInArrow(read, f"{schema}, content binary")
