@@ -275,6 +275,42 @@ def test_every_passage_that_two_texts_share_is_found(spark):
     assert {(0, 0, 80, 1, 0), (0, 150, 120, 1, 150), (2, 0, 90, 3, 0), (2, 150, 90, 3, 0)} <= found
 
 
+def _similar_quotes(quotes):
+    """Brute force: for each quote, whether another one is as similar as a shared passage must be."""
+    sets = [{tuple(q[i : i + 5]) for i in range(len(q) - 4)} for q in quotes]
+    return [any(a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets]
+
+
+@pytest.mark.parametrize("edit", ["change", "insert", "drop"])
+def test_quotes_with_different_edits_all_get_a_link(spark, edit):
+    """Made-up texts: 300 quote one passage, 280 of them with one edit each, and share nothing else."""
+    rng = random.Random(edit)
+    fresh = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    passage, quotes, texts = fresh(60), [], []
+    for i in range(300):
+        quote, at = list(passage), rng.randrange(60)
+        if not 140 <= i < 160:
+            quote[at : at + (edit != "insert")] = fresh(edit != "drop")
+        quotes.append(quote)
+        texts.append(" ".join(fresh(rng.randrange(90)) + quote + fresh(rng.randrange(90))))
+    docs = spark.createDataFrame([*enumerate(texts), (300, " ".join(fresh(200)))], "doc_id long, text string")
+    linked = {r.doc_id for r in passages.shared_passages(docs).select("doc_id").distinct().collect()}
+    expected = {i for i, similar in enumerate(_similar_quotes(quotes)) if similar}
+    assert len(expected) == 300
+    assert len(linked & expected) >= 0.97 * len(expected)
+    assert 300 not in linked
+
+
+def test_passages_of_very_long_and_repetitive_texts(spark):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join(f"w{rng.getrandbits(40)}" for _ in range(n))
+    shared = fresh(70)
+    texts = [f"{fresh(100_000)} {shared} {fresh(50_000)}", f"{fresh(20)} {shared}", "same " * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.words, r.other_id, r.other_start) for r in passages.shared_passages(docs).collect()}
+    assert found == {(0, 100_000, 70, 1, 20), (1, 20, 70, 0, 100_000)}
+
+
 def test_pieces_of_a_stretch_are_found_each():
     a, b, between = np.arange(60), np.arange(100, 180), np.arange(1000, 1100)
     parts = passages.compare(np.concatenate([a, b]), np.concatenate([a, between, b]))
