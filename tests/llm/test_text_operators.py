@@ -124,6 +124,26 @@ def test_repeated_substrings(docs, monkeypatch, segments_per_anchor):
     assert Counter((r.id, r.n_bytes, sum(x.length for x in r.removed), bytes(r.kept)) for r in got) == expected
 
 
+def test_parts_of_segments_meet_where_windows_are_equal():
+    rng = random.Random(4)
+    quoted = bytes(rng.choice(b"abcdefgh ") for _ in range(330))
+    seen, parts = {}, 0
+    for _ in range(30):  # the same passage in 30 surroundings
+        text = memoryview(bytes(rng.choice(b"abcdefgh ") for _ in range(150)) + quoted + bytes(rng.choice(b"abcdefgh ") for _ in range(150)))
+        for _, starts, counts in substrings.segments(bytes(text)):
+            for start, n in zip(starts.tolist(), counts.tolist(), strict=True):
+                found = list(substrings._parts(text, start, n, 200))
+                assert [i for *_, lo, m in found for i in range(lo, lo + m)] == list(range(start, start + n))
+                parts += len(found)
+                for core, before, after, lo, m in found:
+                    for i in range(m):
+                        key = (core, before[i:], after[: len(after) - m + 1 + i])
+                        seen.setdefault(bytes(text[lo + i : lo + i + 200]), set()).add(key)
+    assert all(len(keys) == 1 for keys in seen.values())
+    assert len({key for keys in seen.values() for key in keys}) == len(seen)
+    assert parts < 30 * 431 / 8
+
+
 def test_simhash_components(docs):
     prints, smallest = {}, {}
     for doc, text, *_ in rows():
