@@ -206,6 +206,13 @@ def test_encoding_of_odd_characters(vocabulary):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_keeps_a_plain_word_once(vocabulary):
+    own = word_bpe.WordBpe(vocabulary)
+    list(own.encode([b"plain words, Plain words and don't"]))
+    assert not own.pieces.keys() & own.words.keys()
+    assert {b"plain", b"words", b"and"} <= own.pieces.keys()
+
+
 def test_packing_places_every_id_once(docs, vocabulary):
     library = Tokenizer.from_str(vocabulary)
     pieces = packing.pack_documents(docs, vocabulary, group_documents=5).collect()
