@@ -87,3 +87,10 @@ def test_single_load_tables_are_read_without_resolving(spark, scratch_dir):
     sample_table.write_load(rows.withColumn("value", F.col("value") + 1).withColumn("version", F.lit(1).cast("long")), table, "b")
     two = sample_table.read_current(spark, table)
     assert "Aggregate" in _plan(two) and two.count() == 100 and two.agg(F.min("value")).first()[0] == 1.0
+
+
+def test_samples_are_dealt_before_they_are_sorted(spark, sf001):
+    plan = _plan(record_jobs.recording_inventory(spark, sf001))
+    # the tree is printed from its end; a partial aggregate below the exchange would sort all that a task reads
+    assert "partial_max_by" in plan
+    assert "partial_max_by" not in plan[plan.rindex("Exchange hashpartitioning") :]
