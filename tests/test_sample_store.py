@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import _norm, rows_of
 from conftest import data_root
@@ -46,6 +47,17 @@ def test_the_later_load_wins_whatever_its_version(spark, scratch_dir):
     assert sample_table.load_names(spark, table) == ["00000001-files", "00000002-stream", "00000003-fix", "00000004-late"]
 
 
+def test_samples_of_a_small_file_are_dealt_to_many_tasks(spark, monkeypatch):
+    # constant readings, made up for this test: a stored file of them is small whatever their number
+    chunks = [(f"{k % 10}.mat", f"{k % 10}", "c", "normal", 1, k // 10 * 100, 100, [0.0] * 100, None) for k in range(100)]
+    schema = "path string, recording string, channel string, status string, rate_hz int, start long, n long, readings array<double>, reason string"
+    decoded = spark.createDataFrame(chunks, schema).coalesce(1)
+    monkeypatch.setattr(recording_jobs, "SAMPLES_PER_TASK", 1000, raising=False)
+    samples = recording_jobs.keep_greater_path(decoded, ["channel", "status", "recording"])
+    of_task = [r["count"] for r in samples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(of_task) == 10_000 and max(of_task) <= 3000
+
+
 def test_withdrawing_a_load_shows_what_it_had_replaced(spark, scratch_dir):
     table = os.path.join(scratch_dir, "samples")
     _load(spark, table, "a", {0: 1, 1: 1})
