@@ -94,3 +94,13 @@ def test_samples_are_dealt_before_they_are_sorted(spark, sf001):
     # the tree is printed from its end; a partial aggregate below the exchange would sort all that a task reads
     assert "partial_max_by" in plan
     assert "partial_max_by" not in plan[plan.rindex("Exchange hashpartitioning") :]
+
+
+def test_stored_samples_are_dealt_before_they_are_sorted(spark, scratch_dir):
+    from quiver.plans import sample_table
+
+    table = os.path.join(scratch_dir, "samples")
+    sample_table.create_table(spark, table)
+    plan = _plan(sample_table.resolve(sample_table.read_stored(spark, table)))
+    assert "partial_max_by" in plan
+    assert "partial_max_by" not in plan[plan.rindex("Exchange hashpartitioning") :]
