@@ -328,6 +328,20 @@ def test_quotes_with_different_edits_all_get_a_link(spark, edit):
     assert 300 not in linked
 
 
+def test_quotes_of_a_passage_are_linked_to_each_other_too(spark):
+    """Made-up texts: eight quote one passage of 120 words, each with a word of its own; every two are similar."""
+    rng = random.Random(9)
+    fresh = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    passage, texts = fresh(120), []
+    for i in range(8):
+        quote = list(passage)
+        quote[10 + 13 * i] = "edited"
+        texts.append(" ".join(fresh(30) + quote + fresh(30)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in passages.shared_passages(docs).collect()}
+    assert found == {(a, b) for a in range(8) for b in range(8) if a != b}
+
+
 def test_passages_of_very_long_and_repetitive_texts(spark):
     rng = random.Random(8)
     fresh = lambda n: " ".join(f"w{rng.getrandbits(40)}" for _ in range(n))
