@@ -58,6 +58,18 @@ def test_samples_of_a_small_file_are_dealt_to_many_tasks(spark, monkeypatch):
     assert sum(of_task) == 10_000 and max(of_task) <= 3000
 
 
+def test_numbered_files_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recording_jobs, "SAMPLES_PER_TASK", 1000)
+    rows = [(f"/d/{i:02d}.mat", 0, 500, [1.0] * 500, None) for i in range(20)]
+    schema = "path string, start bigint, n bigint, readings array<double>, reason string"
+    decoded = spark.createDataFrame(rows, schema).coalesce(1)
+    samples = mat.samples_of(recording_jobs.with_samples_before(decoded, [], "before"))
+    by_task = samples.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in by_task) == 10_000 and max(r["count"] for r in by_task) <= 2000
+    places = samples.select(F.col("before") + F.col("seq")).collect()
+    assert sorted(p[0] for p in places) == list(range(10_000))
+
+
 def test_withdrawing_a_load_shows_what_it_had_replaced(spark, scratch_dir):
     table = os.path.join(scratch_dir, "samples")
     _load(spark, table, "a", {0: 1, 1: 1})
