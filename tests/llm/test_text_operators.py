@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -284,6 +285,25 @@ def test_backoff_scores_do_not_depend_on_which_words_are_frequent(docs, monkeypa
     assert scores[0] == scores[1] == scores[2]
 
 
+def test_backoff_splits_many_texts_at_once():
+    texts = [None, "", " \t\n", "A b\x1cc \x0b\x0cÄé x  a ", "  B q", "q  ", "\0 a\0", "a"]
+    expected = [(text or "").encode().lower().split() for text in texts]
+    hashes, places = backoff._word_hashes(pa.array(texts, pa.string()))
+    assert places.tolist() == [i for i, words in enumerate(expected) for _ in words]
+    hash_of = dict(zip((w for words in expected for w in words), hashes.tolist(), strict=True))
+    assert len(set(hash_of.values())) == len(hash_of)
+    assert [hash_of[w] for words in expected for w in words] == hashes.tolist()
+
+
+def test_backoff_scores_do_not_depend_on_how_texts_are_cut_into_batches(docs, monkeypatch):
+    scores = []
+    for frequent, n_bytes in ((1 << 20, 1 << 20), (1 << 20, 1), (5, 300)):
+        monkeypatch.setattr(backoff, "FREQUENT_WORDS", frequent)
+        monkeypatch.setattr(backoff, "SLICE_BYTES", n_bytes)
+        scores.append(sorted((r.doc_id, r.n_words, round(r.log_score, 3)) for r in backoff.score_documents(docs).collect()))
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_shared_passages(docs):
     found = {(r.doc_id, r.other_id) for r in passages.shared_passages(docs).collect()}
     assert {(7, 8), (8, 7)} <= found or {(7, 7), (8, 7)} <= found
