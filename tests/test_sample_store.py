@@ -178,6 +178,26 @@ def test_files_are_compared_sample_by_sample_where_blocks_differ(spark, monkeypa
     assert all(v == (0, 0) for k, v in got.items() if k[1] not in ("changed.mat", "other.mat"))
 
 
+def test_stored_samples_beyond_the_end_of_files_are_not_compared(spark, monkeypatch):
+    saved = {}
+
+    def save_and_read(spark, df, name):
+        saved[name] = df.collect()
+        return spark.createDataFrame(saved[name], df.schema)
+
+    monkeypatch.setattr(store_jobs, "save_and_read", save_and_read)
+    monkeypatch.setattr(store_jobs, "BLOCK", 8)
+    files = [("s", "a.mat", bytearray(write_level5([("x", np.arange(20.0))])), "long"), ("s", "b.mat", bytearray(write_level5([("x", np.ones(3))])), None)]
+    table = spark.createDataFrame(files, "source string, path string, content binary, recording string").selectExpr(
+        "*", "'c' channel", "'normal' status", "1 rate_hz"
+    )
+    decoded = mat.decode_files(table, keep=["source", "recording", "channel", "status", "rate_hz"])
+    in_store = spark.createDataFrame([(r, "c", "normal", 1, i, float(i)) for r in ("long", None) for i in range(100)], SAMPLES)
+    got = {r.path: (r.n_missing, r.n_differing) for r in store_jobs.compare_with_store(decoded, in_store).collect()}
+    assert sorted(r.seq for r in saved["compared-samples"]) == list(range(20))
+    assert got == {"b.mat": (3, 0)}  # a series without a name equals no other
+
+
 def _folder_of(spark, folder, tables):
     when = dt.datetime(2026, 3, 1)
     for name, files in tables.items():
